@@ -2,36 +2,46 @@
 
 Timestamps are ``timestamp_ntz``: keys are built from the written wall-clock
 fields, and durations from the plain interval between them, so a daylight
-saving change in the session zone moves nothing.
+saving change in the session zone moves nothing.  Each key is written once,
+as SQL text, so DataFrame code and published SQL views share one definition.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tripyard.schemas import DURATION
 
-
-def date_id(ts: Column) -> Column:
+def date_id_sql(ts: str) -> str:
     """yyyymmdd as an integer."""
-    return (F.year(ts) * 10000 + F.month(ts) * 100 + F.dayofmonth(ts)).cast(T.IntegerType())
+    return f"CAST(year({ts}) * 10000 + month({ts}) * 100 + day({ts}) AS INT)"
 
 
-def time_id(ts: Column) -> Column:
+def time_id_sql(ts: str) -> str:
     """Minute of the day, 0-1439; seconds are dropped."""
-    return (F.hour(ts) * 60 + F.minute(ts)).cast(T.IntegerType())
+    return f"CAST(hour({ts}) * 60 + minute({ts}) AS INT)"
 
 
-def elapsed_seconds(start: Column, end: Column) -> Column:
+def elapsed_seconds_sql(start: str, end: str) -> str:
     """Signed seconds from start to end, exact to the microsecond."""
-    return (end - start).cast("interval second").cast(T.DecimalType(20, 6))
+    return f"CAST(CAST(({end}) - ({start}) AS INTERVAL SECOND) AS DECIMAL(20,6))"
 
 
-def duration_minutes(start: Column, end: Column) -> Column:
+def duration_minutes_sql(start: str, end: str) -> str:
     """Signed minutes, rounded half away from zero to 10 places."""
-    return F.round(elapsed_seconds(start, end) / F.lit(60), 10).cast(DURATION)
+    return f"CAST(round({elapsed_seconds_sql(start, end)} / 60, 10) AS DECIMAL(20,10))"
+
+
+def date_id(ts: str) -> Column:
+    return F.expr(date_id_sql(ts))
+
+
+def time_id(ts: str) -> Column:
+    return F.expr(time_id_sql(ts))
+
+
+def duration_minutes(start: str, end: str) -> Column:
+    return F.expr(duration_minutes_sql(start, end))
 
 
 def date_from_id(key: Column) -> Column:

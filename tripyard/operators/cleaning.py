@@ -110,14 +110,13 @@ def keyed(staged: DataFrame) -> DataFrame:
 
     ``payment_type`` is exposed as ``payment_type_id``.
     """
-    p, d = F.col(PICKUP), F.col(DROPOFF)
     return staged.select(
         *[F.col(c) for c in STAGED_COLUMNS],
-        date_id(p).alias("pickup_date_id"),
-        time_id(p).alias("pickup_time_id"),
-        date_id(d).alias("dropoff_date_id"),
-        time_id(d).alias("dropoff_time_id"),
-        duration_minutes(p, d).alias("trip_duration_min"),
+        date_id(PICKUP).alias("pickup_date_id"),
+        time_id(PICKUP).alias("pickup_time_id"),
+        date_id(DROPOFF).alias("dropoff_date_id"),
+        time_id(DROPOFF).alias("dropoff_time_id"),
+        duration_minutes(PICKUP, DROPOFF).alias("trip_duration_min"),
     ).withColumnRenamed("payment_type", "payment_type_id")
 
 
