@@ -128,9 +128,14 @@ def checksums(typed: DataFrame) -> DataFrame:
 
 def checksum_reconcile(path_a: DataFrame, path_b: DataFrame) -> DataFrame:
     """Compare row count and three sums of two loads of the same files, measure by measure."""
+    return compare_checksums(checksums(path_a), checksums(path_b))
+
+
+def compare_checksums(sums_a: DataFrame, sums_b: DataFrame) -> DataFrame:
+    """Compare two one-row :func:`checksums` frames; NULLs count as equal."""
     measures = ["row_count"] + [f"sum_{c}" for c in audit.CHECKSUM_COLUMNS]
-    a = checksums(path_a).unpivot([], measures, "measure", "path_a")
-    b = checksums(path_b).unpivot([], measures, "measure", "path_b")
+    a = sums_a.unpivot([], measures, "measure", "path_a")
+    b = sums_b.unpivot([], measures, "measure", "path_b")
     j = a.join(b, "measure")
     return j.select(
         "measure",

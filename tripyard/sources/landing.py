@@ -92,3 +92,21 @@ def raw_rows_from_lines(lines: DataFrame, keep: list[str] | None = None) -> Data
 def file_month(file_name: Column) -> Column:
     """The yyyy-MM a landing file belongs to, taken from its name."""
     return F.regexp_extract(file_name, r"([0-9]{4}-[0-9]{2})", 1)
+
+
+class MalformedLanding(ValueError):
+    """Raised when a landing line has other than 19 fields."""
+
+
+def validate_strict(spark: SparkSession, paths: list[str] | str) -> int:
+    """Parse every line of the landing files once; returns the data row count.
+
+    Raises :class:`MalformedLanding` when any non-blank data line has other
+    than 19 fields, so callers can refuse the whole read before using it.
+    """
+    try:
+        return read_strict(spark, paths).count()
+    except Exception as e:  # Spark wraps the parser's error in its own job failure
+        if "MALFORMED" in str(e).upper():
+            raise MalformedLanding(f"malformed landing line in {paths}") from e
+        raise
