@@ -211,7 +211,7 @@ def duplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staged_where(spark: SparkSession, folder: str, rule) -> DataFrame:
-    return Warehouse(spark, folder).staged.where(F.coalesce(rule(), F.lit(False)))
+    return Warehouse(spark, folder).staged.where(rule())
 
 
 def filter_distance(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,11 +80,15 @@ RULE_NAMES = list(ROW_RULES) + list(CODE_RULES)
 
 
 def row_rules_ok() -> Column:
-    """All row-level rules at once; NULL counts as broken."""
+    """All row-level rules at once, for use in a filter.
+
+    A filter drops a row whose condition is NULL, so a NULL operand already
+    breaks the rule; the bare comparisons are kept so Spark can push them
+    down to the Parquet scan.
+    """
     cond = None
     for rule in ROW_RULES.values():
-        one = F.coalesce(rule(), F.lit(False))
-        cond = one if cond is None else cond & one
+        cond = rule() if cond is None else cond & rule()
     return cond
 
 

@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest estimated size of a side that may be broadcast to every executor.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,11 +31,18 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tripyard/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the side really is small.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a frame; exact for generated ranges,
+    file-size based for scans, very large when unknown."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
-    frame is returned unhinted and Spark falls back to a shuffle join.
+
+def small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only when the side is known to be small.
+
+    The check reads the optimizer's statistics, so it costs no job.  A side
+    over the bound, or of unknown size, is returned unhinted: Spark then
+    plans a shuffle join, which adaptive execution may still turn into a
+    broadcast from the measured size at run time.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
