@@ -8,9 +8,10 @@ Layout under one root folder (all Parquet)::
     dwh/fact_trips                 append-only, partitioned by pickup_date_id
     dwh/rejected_trips             quarantine, partitioned by pickup_date_id
 
-The fact is written range-partitioned on (pickup_date_id, pickup_time_id):
-the sampled range split cuts a hot day across several writers while every
-writer still produces files for only a few adjacent days.
+The fact is written after a REBALANCE on pickup_date_id: one shuffle groups
+each day's rows into few writers, and adaptive execution splits a hot day
+across several tasks and merges small days, so file sizes stay even without
+a sampling pass.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def write_fact(fact: DataFrame, folder: str, mode: str = "append") -> None:
     """Write fact rows partitioned by pickup day (see the module note on skew)."""
     (
         fact.select(*FACT_COLUMNS)
-        .repartitionByRange("pickup_date_id", "pickup_time_id")
+        .hint("rebalance", "pickup_date_id")
         .write.mode(mode)
         .partitionBy("pickup_date_id")
         .parquet(folder)
