@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from tripyard.schemas import STAGED_COLUMNS, STAGED_SCHEMA
 
-# A valid Friday rush-hour trip: date key 20160115, time keys 510 and 525, 15.5 minutes.
+# A made-up valid trip for the tests: a Friday in rush hour, date key 20160115,
+# time keys 510 and 525, 15.5 minutes.
 BASE = dict(
     vendor_id=1,
     tpep_pickup_datetime=dt.datetime(2016, 1, 15, 8, 30, 0),
