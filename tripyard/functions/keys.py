@@ -29,7 +29,7 @@ def elapsed_seconds_sql(start: str, end: str) -> str:
 
 def duration_minutes_sql(start: str, end: str) -> str:
     """Signed minutes, rounded half away from zero to 10 places."""
-    return f"CAST(round({elapsed_seconds_sql(start, end)} / 60, 10) AS DECIMAL(20,10))"
+    return f"CAST(round({elapsed_seconds_sql(start, end)} / CAST(60 AS DECIMAL(10,0)), 10) AS DECIMAL(20,10))"
 
 
 def date_id(ts: str) -> Column:
