@@ -30,7 +30,7 @@ PATTERN = r""" ?\p{L}++|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s
 # The same for texts of ASCII alone, where the plain and faster engine can tell letters.
 ASCII_PATTERN = r""" ?[A-Za-z]++|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]++| ?[^\t-\r 0-9A-Za-z]++|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 # Pre-tokens whose tokens a worker remembers, and the longest that it remembers.
-REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 500_000, 40
 _PRIME, _NONE = (1 << 31) - 1, -1
 
 

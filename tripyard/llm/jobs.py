@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import byte_pairs, secrets
+from tripyard.llm import byte_pairs, languages, mixing, quality, secrets, toxicity
 from tripyard.llm import near_duplicates as near
+from tripyard.llm.tables import labelled_sample
 from tripyard.sources.tables import read_table
 
 
+# Most labelled texts that a classifier learns from, for each value of the label or language.
+LEARNED_PER_VALUE = 3000
+LEARNED_PER_LANGUAGE = 500
+
+
+def _held_out(parts: int, part: int):
+    """Whether a document is kept from learning, by a checksum of its number."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
@@ -38,3 +49,44 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones that are not held out."""
+    docs, labels = documents(spark, folder), read_table(spark, folder, "labels")
+    held_out = _held_out(5, 0)
+    sample = labelled_sample(docs, labels, "quality", held_out, LEARNED_PER_VALUE)
+    poor = labels.where(~held_out).agg(F.avg(1 - F.col("quality"))).first()[0]
+    model = quality.fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), poor or 0.0)
+    scored = quality.score_quality(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """Learn toxicity from the labelled documents that are not held out."""
+    docs, labels = documents(spark, folder), read_table(spark, folder, "labels")
+    sample = labelled_sample(docs, labels, "toxic", _held_out(5, 0), LEARNED_PER_VALUE)
+    return toxicity.fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out."""
+    scored = toxicity.score_toxicity(documents(spark, folder).select("doc_id", "text"), toxicity_model(spark, folder))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", predicted)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of the sources by weight takes from every document."""
+    planned = mixing.plan_mix(documents(spark, folder).select("doc_id", "source", "text"))
+    taken = (F.col("size") * F.size("shards")).alias("taken")
+    return planned.select("doc_id", "size", "source_size", "target", taken, "source", "shards")
+
+
+def language_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those with a known one that are not held out."""
+    docs, held_out = documents(spark, folder), _held_out(3, 1)
+    sample = languages.language_sample(docs, held_out, LEARNED_PER_LANGUAGE)
+    model = languages.fit(sample["text"].combine_chunks(), sample["lang"].to_pylist()) if len(sample) else None
+    found = languages.predict_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import components
-from tripyard.llm.tables import add_columns, stored
+from tripyard.llm.tables import add_columns, possibly_in, stored
 from tripyard.llm.textarrays import mix, shingle_sets, slices, word_hashes
 
 BANDS, BAND_VALUES = 20, 6
@@ -182,7 +182,8 @@ def near_duplicates(
     members = near.join(blocks, "component").withColumn("side", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (
-        texts.withColumnRenamed("id", "node").join(members, "node").dropDuplicates(["node"])
+        possibly_in(texts, "id", near.select("node")).withColumnRenamed("id", "node")
+        .join(members, "node").dropDuplicates(["node"])
         .withColumn("other", other)
         .select("component", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side", F.col("node").alias("id"), "text")
     )

@@ -19,6 +19,10 @@ _WORD_BYTE = np.ones(256, bool)
 _WORD_BYTE[WHITE_BYTES] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
+# Bytes of letters, in lower case for A-Z; everything else is 0.
+_LETTER = np.zeros(256, np.uint8)
+_LETTER[0x80:] = np.arange(0x80, 0x100)
+_LETTER[ord("a") : ord("z") + 1] = _LETTER[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -44,10 +48,10 @@ def powers(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 1 << 30) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Consecutive runs of rows as (first row, end row, bytes, row offsets).
 
-    A run holds at most ``max_bytes`` of text, or one longer text.  Null texts
+    A run holds at most ``max_rows`` and ``max_bytes`` of text, or one longer text.  Null texts
     count as empty.  Offsets start at 0 and have one entry more than rows.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -57,7 +61,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
     first = 0
     while first < len(texts):
         end = int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1
-        end = min(max(end, first + 1), len(texts))
+        end = min(max(end, first + 1), first + max_rows, len(texts))
         yield first, end, data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
         first = end
 
@@ -113,3 +117,34 @@ def shingle_sets(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.n
     new[1:] = (run[1:] != run[:-1]) | (owner[1:] != owner[:-1])
     run, owner = run[new], owner[new]
     return run, np.searchsorted(owner, np.arange(rows + 1))
+
+
+def letter_ngrams(
+    data: np.ndarray, offsets: np.ndarray, sizes: range, bits: int
+) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """Runs of letter bytes within words, a word's two ends counting as one byte each.
+
+    Returns each row's first position and, for each size, the positions where a
+    run starts with its number below ``2 ** bits``.
+    """
+    rows, n = len(offsets) - 1, len(data)
+    padded = np.zeros(n + rows + max(sizes) + 1, np.uint32)
+    padded[np.arange(1, n + 1) + np.repeat(np.arange(rows), np.diff(offsets))] = _LETTER[data]
+    starts = offsets + np.arange(rows + 1)
+
+    def runs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        length = n + rows + 1
+        letter = padded != 0
+        h, inside = padded[:length].copy(), None
+        for size in range(2, max(sizes) + 1):
+            h = h * np.uint32(0x01000193) + padded[size - 1 : size - 1 + length]
+            if size == 2:
+                whole = letter[:length] | letter[1 : length + 1]
+            else:
+                more = letter[size - 2 : size - 2 + length]
+                whole = inside = more if inside is None else inside & more
+            if size in sizes:
+                at = np.flatnonzero(whole)
+                yield at, ((h[at] ^ np.uint32(size)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)
+
+    return starts, runs()
