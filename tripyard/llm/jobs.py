@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tripyard.llm import byte_pairs, languages, mixing, quality, secrets, toxicity
 from tripyard.llm import near_duplicates as near
+from tripyard.llm.licences import find_licences
+from tripyard.llm.nearest_vectors import top_inner_products
+from tripyard.llm.similar_vectors import similar_vectors
 from tripyard.llm.tables import labelled_sample
 from tripyard.sources.tables import read_table
 
@@ -90,3 +93,18 @@ def language_ids(spark: SparkSession, folder: str) -> DataFrame:
     model = languages.fit(sample["text"].combine_chunks(), sample["lang"].to_pylist()) if len(sample) else None
     found = languages.predict_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings of the same label whose cosine is at least 0.93."""
+    return similar_vectors(read_table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches among all embeddings for every twentieth one."""
+    return top_inner_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, most=20, scale=64)
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document, by family."""
+    return find_licences(documents(spark, folder))
