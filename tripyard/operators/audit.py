@@ -7,12 +7,12 @@ any loss count is positive, before anything is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.functions.casts import lost_columns, typed_trips
-from tripyard.schemas import CAST_COLUMNS, SUM_MONEY
+from tripyard.functions.casts import filled, lost_columns, typed_trips, typed_value
+from tripyard.schemas import CAST_COLUMNS, RAW_COLUMNS, STAGED_FIELDS, SUM_MONEY
 from tripyard.sources.landing import file_month, raw_rows_from_lines
 
 CHECKSUM_COLUMNS = ["total_amount", "trip_distance", "fare_amount"]
@@ -24,15 +24,17 @@ def cast_loss_flags(raw: DataFrame, key: str = "line_id") -> DataFrame:
 
 
 def audit_checksum(raw: DataFrame) -> DataFrame:
-    """One row: per-column loss counts, the row count and three exact sums, in one pass."""
-    typed = typed_trips(raw, with_lost=True)
-    aggs = [F.sum(c).cast(T.LongType()).alias(c) for c in lost_columns()]
-    aggs.append(F.count(F.lit(1)).alias("row_count"))
-    aggs += [F.sum(c).cast(SUM_MONEY).alias(f"sum_{c}") for c in CHECKSUM_COLUMNS]
-    out = typed.agg(*aggs)
-    # Empty input: zero loss counts, NULL sums.
-    return out.select(*[F.coalesce(F.col(c), F.lit(0).cast(T.LongType())).alias(c) for c in lost_columns()],
-                      "row_count", *[f"sum_{c}" for c in CHECKSUM_COLUMNS])
+    """One row: per-column loss counts, the row count and three exact sums, in one pass.
+
+    A column's losses are its texts less its typed values, so two plain counts
+    tell them.  Empty input has zero loss counts and NULL sums.
+    """
+    fields = {staged: (F.col(name), typed_value(F.col(name), kind)) for name, (staged, kind) in zip(RAW_COLUMNS, STAGED_FIELDS)}
+    return raw.agg(
+        *[(F.count(filled(fields[c][0])) - F.count(fields[c][1])).alias(f"lost_{c}") for c in CAST_COLUMNS],
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.sum(fields[c][1]).cast(SUM_MONEY).alias(f"sum_{c}") for c in CHECKSUM_COLUMNS],
+    )
 
 
 def losses(audit_row) -> list[tuple[str, int]]:
@@ -55,15 +57,6 @@ def gate(audit_row) -> None:
         raise CastGateFailed(lost)
 
 
-def gate_report(spark: SparkSession, audit: DataFrame) -> DataFrame:
-    """The gate's finding as rows: one (column, lost) per column with losses; empty means pass."""
-    cols = lost_columns()
-    long = audit.select(*cols).unpivot([], cols, "column", "lost")
-    return long.where(F.col("lost") > 0).select(
-        F.regexp_replace("column", "^lost_", "").alias("column"), F.col("lost").cast(T.LongType())
-    )
-
-
 def late_file_rows(raw: DataFrame) -> DataFrame:
     """Trips found in a landing file of another month than their pickup month.
 

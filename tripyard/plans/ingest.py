@@ -41,17 +41,21 @@ def existing_files(spark: SparkSession, paths: list[str]) -> list[str]:
     return out
 
 
-def type_landing_files(spark: SparkSession, paths: list[str], out_dir: str, max_files: int = 8):
+def type_landing_files(spark: SparkSession, paths: list[str], out_dir: str, max_files: int | None = None):
     """Strict-read landing files, audit the casts in one pass, gate, then write typed Parquet.
 
     A ragged line fails the read; any lost cast raises
     :class:`~tripyard.operators.audit.CastGateFailed` before anything is
     written.  Returns the audit row (loss counts, row count, three sums).
     """
-    raw = landing.read_strict(spark, paths)
+    return write_gated(landing.read_strict(spark, paths), out_dir, max_files)
+
+
+def write_gated(raw: DataFrame, out_dir: str, max_files: int | None = None):
+    """Write raw rows as typed Parquet only when no cast lost data; returns the audit row."""
     row = audit.audit_checksum(raw).first()
     audit.gate(row)
-    write_typed(typed_trips(landing.read_strict(spark, paths)), out_dir, max_files)
+    write_typed(typed_trips(raw), out_dir, max_files)
     return row
 
 
@@ -146,13 +150,14 @@ def compare_checksums(sums_a: DataFrame, sums_b: DataFrame) -> DataFrame:
 
 
 def end_to_end_refresh(spark: SparkSession, paths: list[str], seeds: dict[str, DataFrame], layout: Layout,
-                       fail_on_checks: bool = False) -> BuildResult:
+                       fail_on_checks: bool = True) -> BuildResult:
     """One scheduled run for a month's landing files.
 
     Type and audit (a ragged line or lost cast stops the run before staging
     changes), replace staging, rebuild dim_date to cover staging and the
     existing fact, rebuild dim_time, append the fact past the high-water mark
-    and run the 30 checks.  A failed step stops every later one.
+    and run the 30 checks.  A failed step stops every later one, and a failed
+    check fails the run after the report, unless ``fail_on_checks`` is off.
     """
     from tripyard.plans.warehouse import declare_staging
 

@@ -265,6 +265,7 @@ def materialize_layers(spark: SparkSession, staged: DataFrame, seeds: dict[str,
     rows = []
     for ns in ("staging_dbt", "intermediate", "dwh"):
         for t in spark.catalog.listTables(ns):
-            rows.append((ns, t.name, "view" if t.tableType == "VIEW" else "table"))
+            if not t.isTemporary:  # a session's own views are listed in every namespace
+                rows.append((ns, t.name, "view" if t.tableType == "VIEW" else "table"))
     schema = "namespace string, name string, kind string"
     return spark.createDataFrame(sorted(rows), schema)

@@ -37,13 +37,13 @@ def read_typed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_typed(df: DataFrame, folder: str, max_files: int = 8) -> None:
-    """Replace a folder's content with typed trips in at most ``max_files`` files.
+def write_typed(df: DataFrame, folder: str, max_files: int | None = None) -> None:
+    """Replace a folder's content with typed trips, in at most ``max_files`` files when given.
 
     The upstream stage keeps its own parallelism; only the final write is
     narrowed, by a shuffle, to the requested number of files.
     """
     out = df.select(*STAGED_COLUMNS)
-    if out.rdd.getNumPartitions() > max_files:
+    if max_files:
         out = out.repartition(max_files)
     out.write.mode("overwrite").parquet(folder)
