@@ -15,7 +15,7 @@ from tripyard.sources.tables import read_table
 
 
 # Most labelled texts that a classifier learns from, for each value of the label or language.
-LEARNED_PER_VALUE = 3000
+LEARNED_PER_VALUE = 2000
 LEARNED_PER_LANGUAGE = 500
 
 

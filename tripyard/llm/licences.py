@@ -114,7 +114,7 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[CountVectorizerModel
     nothing = notices.limit(1).select(F.lit(UNKNOWN).alias("family"), F.array().cast("array<string>").alias("words"))
     rows = licence.unionByName(ordinary).unionByName(nothing).select(number[F.col("family")].alias("label"), grams(F.col("words")).alias("grams"))
     rows = vectorizer.transform(rows).select("label", "features").coalesce(1).cache()
-    model = LogisticRegression(maxIter=40, regParam=0.001, family="multinomial").fit(rows)
+    model = LogisticRegression(maxIter=20, regParam=0.001, family="multinomial").fit(rows)
     licence_like = 1 - vector_to_array("probability")[0]
     background = model.transform(rows.where("label = 0")).select(licence_like.alias("p"))
     least = background.approxQuantile("p", [1 - FALSE_ALARMS], 0.0)[0]

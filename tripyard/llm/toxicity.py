@@ -70,22 +70,15 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 60, rounds: int = 3) -
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(1 << BITS), -3.0)
     seen = np.zeros((2, 1 << BITS))
-    half_of, subword, first_half, total_halves = [], [], [], 0
+    mask = (1 << BITS) - 1
     for first_row, _, data, offsets in slices(texts):
         starts, runs = letter_ngrams(data, offsets, SIZES, BITS)
-        halves, first = _halves(starts)
         for at, gram in runs:
             row = np.minimum(np.searchsorted(starts, at, "right") - 1, len(starts) - 2)
             pair = np.unique(row.astype(np.int64) << BITS | gram)
-            for kind in (0, 1):
-                mine = toxic[first_row + (pair >> BITS)] == bool(kind)
-                seen[kind] += np.bincount(pair[mine] & ((1 << BITS) - 1), minlength=1 << BITS)
-            half_of.append((total_halves + np.searchsorted(halves, at, "right") - 1).astype(np.int32))
-            subword.append(gram.astype(np.int32))
-        first_half.append(first[:-1] + total_halves)
-        total_halves += len(halves)
-    half_of, subword = np.concatenate(half_of), np.concatenate(subword)
-    count = np.bincount(half_of, minlength=total_halves)
+            of_toxic = toxic[first_row + (pair >> BITS)]
+            seen[0] += np.bincount(pair[~of_toxic] & mask, minlength=1 << BITS)
+            seen[1] += np.bincount(pair[of_toxic] & mask, minlength=1 << BITS)
     texts_of = np.array([(~toxic).sum(), toxic.sum()], float)[:, None]
     share = (seen + 0.5) / (texts_of + 1)
     average = np.minimum(share.mean(0), 0.99)
@@ -93,8 +86,21 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 60, rounds: int = 3) -
     chosen = np.argsort(-np.abs(deviation), kind="stable")[:VECTORS]
     number = np.full(1 << BITS, -1, np.int32)
     number[chosen] = np.arange(len(chosen))
-    kept = number[subword] >= 0
-    half_of, subword = half_of[kept], number[subword[kept]]
+
+    half_of, subword, first_half, count, total_halves = [], [], [], [], 0
+    for _, _, data, offsets in slices(texts):
+        starts, runs = letter_ngrams(data, offsets, SIZES, BITS)
+        halves, first = _halves(starts)
+        count.append(np.zeros(len(halves), np.int64))
+        for at, gram in runs:
+            half = np.searchsorted(halves, at, "right") - 1
+            count[-1] += np.bincount(half, minlength=len(halves))
+            kept = number[gram] >= 0
+            half_of.append((total_halves + half[kept]).astype(np.int32))
+            subword.append(number[gram[kept]])
+        first_half.append(first[:-1] + total_halves)
+        total_halves += len(halves)
+    half_of, subword, count = np.concatenate(half_of), np.concatenate(subword), np.concatenate(count)
     order = np.argsort(half_of, kind="stable")
     half_of, subword = half_of[order], subword[order]
     begin = np.searchsorted(half_of, np.arange(total_halves + 1))
