@@ -151,9 +151,9 @@ def plan_mix(docs: DataFrame, shards: int = 64, seed: int = 0, weights: tuple[in
 
 def mix(docs: DataFrame, shards: int = 64, seed: int = 0) -> DataFrame:
     """The mixed documents, repeated as often as the mix takes them, one shard after the other."""
-    placed = plan_mix(docs, shards, seed).withColumn("_shard", F.explode("shards"))
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("_row"))
+    placed = plan_mix(rows, shards, seed).select("_row", "doc_id", F.explode("shards").alias("_shard"))
     order = F.xxhash64("doc_id", "_shard", F.lit(seed))
     return (
-        placed.withColumn("_order", order).repartition(shards, "_shard").sortWithinPartitions("_shard", "_order")
-        .select(*[f"`{c}`" for c in docs.columns])
+        placed.withColumn("_order", order).repartition(shards, "_shard").sortWithinPartitions("_shard", "_order").select("_row.*")
     )
