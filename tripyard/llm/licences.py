@@ -106,8 +106,9 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[CountVectorizerModel
     left_out = F.explode(F.concat(F.array("words"), F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.concat(
         F.slice("words", F.lit(1), i - 1), F.slice("words", i + 1, F.size("words"))))))
     licence = notices.select("family", left_out.alias("words")).where(F.size("words") > 1)
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDINARY // 4).distinct()
     ordinary = (
-        docs.select("doc_id", F.col(text_col).alias("text")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDINARY // 4)
+        docs.select("doc_id", F.col(text_col).alias("text")).join(F.broadcast(chosen), "doc_id")
         .select(F.explode(F.split("text", r"[\r\n]+")).alias("line")).where(~_holds_any(F.col("line"), listed)).limit(ORDINARY)
         .select(F.lit(UNKNOWN).alias("family"), words(F.col("line")).alias("words"))
     )
