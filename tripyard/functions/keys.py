@@ -8,6 +8,8 @@ as SQL text, so DataFrame code and published SQL views share one definition.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,9 +47,33 @@ def duration_minutes(start: str, end: str) -> Column:
 
 
 def date_from_id(key: Column) -> Column:
-    """The calendar date named by a yyyymmdd key."""
-    return F.make_date(
-        F.floor(key / 10000).cast("int"),
-        (F.floor(key / 100) % 100).cast("int"),
-        (key % 100).cast("int"),
-    )
+    """The calendar date named by a yyyymmdd key; NULL when it names no date."""
+    return F.try_to_date(F.lpad(key.cast("string"), 8, "0"), "yyyyMMdd")
+
+
+def on_days(ts: str, first: int | None = None, last: int | None = None) -> Column:
+    """Whether a timestamp's date key lies between two keys, both included.
+
+    Plain timestamp bounds stand beside the keys where these name dates, so the
+    condition reaches the Parquet scan and row groups of other days are skipped.
+    """
+    cond = F.lit(True)
+    if first is not None:
+        cond = cond & (date_id(ts) >= first)
+        start = _midnight(first) or _midnight(first - 1, days=1)  # the key after a month's last day names no date
+        if start:
+            cond = cond & (F.col(ts) >= F.lit(start).cast("timestamp_ntz"))
+    if last is not None:
+        cond = cond & (date_id(ts) <= last)
+        end = _midnight(last, days=1)
+        if end:
+            cond = cond & (F.col(ts) < F.lit(end).cast("timestamp_ntz"))
+    return cond
+
+
+def _midnight(key: int, days: int = 0) -> dt.datetime | None:
+    """The start of the day that lies ``days`` after the one a key names; None when it names none."""
+    try:
+        return dt.datetime(key // 10000, key // 100 % 100, key % 100) + dt.timedelta(days=days)
+    except (ValueError, OverflowError):
+        return None

@@ -16,9 +16,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.functions.keys import on_days
 from tripyard.operators import analytics, audit, cleaning, dimensions, incremental, joins, listing, quality, reports
 from tripyard.plans import ingest, warehouse
-from tripyard.schemas import SEED_TABLES
 from tripyard.session import work_dir
 from tripyard.sources import jdbc, landing, parquet, tables
 
@@ -63,6 +63,11 @@ class Warehouse:
         """The trip fact of a full build from staging."""
         return cleaning.fact_trips(self.staged, self.rate_codes, self.payment_types)
 
+    def fact_of_days(self, first: int | None, last: int | None) -> DataFrame:
+        """The fact's trips of some pickup days, reading only these days' part of staging."""
+        days = self.staged.where(on_days(cleaning.PICKUP, first, last))
+        return cleaning.fact_trips(days, self.rate_codes, self.payment_types)
+
     @cached_property
     def dim_time(self) -> DataFrame:
         return dimensions.dim_time(self.spark)
@@ -82,7 +87,7 @@ def revenue_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def trend_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    return reports.trend_by_weekday(w.fact, w.dim_date)
+    return reports.trend_by_weekday(w.fact)
 
 
 def payment_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,13 +113,23 @@ def revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_day(Warehouse(spark, folder).fact)
 
 
+def revenue_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_by_week(Warehouse(spark, folder).fact)
+
+
+def warehouse_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """All five reports over the fact of an earlier build, as it stands."""
+    w = Warehouse(spark, folder)
+    return reports.dashboard(w.prior_fact, w.dim_time, w.payment_types, w.vendors)
+
+
 def report_order(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     return reports.report_order(
         {
             "revenue_by_hour": (reports.revenue_by_hour(w.fact, w.dim_time), "hour", [F.col("hour")]),
             "trend_by_weekday": (
-                reports.trend_by_weekday(w.fact, w.dim_date),
+                reports.trend_by_weekday(w.fact),
                 "day_of_week",
                 [F.col("day_of_week")],
             ),
@@ -341,11 +356,13 @@ SAMPLE_PAGE = {"vendor_id": 2, "pickup_date_from": 20210417, "pickup_date_to": 2
 
 
 def trips_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return listing.trips_filter(Warehouse(spark, folder).fact, **SAMPLE_FILTER)
+    fact = Warehouse(spark, folder).fact_of_days(SAMPLE_FILTER["pickup_date_from"], SAMPLE_FILTER["pickup_date_to"])
+    return listing.trips_filter(fact, **SAMPLE_FILTER)
 
 
 def trips_page(spark: SparkSession, folder: str) -> DataFrame:
-    return listing.trips_page(spark, Warehouse(spark, folder).fact, **SAMPLE_PAGE)
+    fact = Warehouse(spark, folder).fact_of_days(SAMPLE_PAGE["pickup_date_from"], SAMPLE_PAGE["pickup_date_to"])
+    return listing.trips_page(fact, **SAMPLE_PAGE)
 
 
 def trips_page_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,15 +459,8 @@ def seed_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the three code lists in dwh; one row per (seed, code, name)."""
     w = Warehouse(spark, folder)
     layout = warehouse.Layout(work_dir(spark, "seeds"))
-    codes = warehouse.publish_seeds(spark, _seeds(w), layout)
-    out = None
-    for name, (key, label) in SEED_TABLES.items():
-        part = spark.table(f"dwh.{name}").select(
-            F.lit(name).alias("seed"), F.col(key).alias("code"), F.col(label).alias("name")
-        )
-        out = part if out is None else out.unionByName(part)
-    del codes
-    return out
+    warehouse.publish_seeds(spark, _seeds(w), layout)
+    return warehouse.published_codes(spark)
 
 
 def layer_materialize(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,9 +80,13 @@ def dim_date_between(spark: SparkSession, lo: dt.date | None, hi: dt.date | None
         return spark.createDataFrame([], DATE_SCHEMA)
     days = (hi - lo).days + 1
     d = F.date_add(F.lit(lo), F.col("id").cast("int"))
-    base = spark.range(0, days, numPartitions=max(1, min(days // 4096 + 1, 64))).select(d.alias("full_date"))
+    return calendar(spark.range(0, days, numPartitions=max(1, min(days // 4096 + 1, 64))).select(d.alias("full_date")))
+
+
+def calendar(dates: DataFrame) -> DataFrame:
+    """The date dimension's columns for each ``full_date``."""
     dow = (F.weekday("full_date") + 1).cast(T.ShortType())
-    return base.select(
+    return dates.select(
         (F.year("full_date") * 10000 + F.month("full_date") * 100 + F.dayofmonth("full_date"))
         .cast(T.IntegerType())
         .alias("date_id"),

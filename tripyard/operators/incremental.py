@@ -8,14 +8,12 @@ day are skipped silently by that rule; :func:`skipped_by_day` reports them.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.functions.keys import date_id
+from tripyard.functions.keys import date_from_id, date_id, on_days
 from tripyard.operators.cleaning import PICKUP, fact_projection, valid_trips
-from tripyard.schemas import STAGED_COLUMNS
+from tripyard.schemas import FACT_COLUMNS, STAGED_COLUMNS
 
 
 def high_water_mark(fact: DataFrame) -> int:
@@ -23,41 +21,52 @@ def high_water_mark(fact: DataFrame) -> int:
     return int(fact.agg(F.coalesce(F.max("pickup_date_id"), F.lit(0)).alias("m")).first()["m"])
 
 
-def _after_mark(mark: int):
-    """Pickup strictly after the mark day.
-
-    Besides the key comparison, a plain timestamp bound is added so the
-    predicate reaches the Parquet scan and row groups of old days are skipped.
-    """
-    cond = date_id(PICKUP) > F.lit(mark)
-    if mark > 0:
-        y, m, d = mark // 10000, mark // 100 % 100, mark % 100
-        try:
-            next_day = dt.datetime.combine(dt.date(y, m, d) + dt.timedelta(days=1), dt.time())
-            cond = cond & (F.col(PICKUP) >= F.lit(next_day).cast("timestamp_ntz"))
-        except ValueError:
-            pass
-    return cond
-
-
 def filter_high_water(staged: DataFrame, mark: int) -> DataFrame:
     """Staged trips past the mark, valid or not, with their pickup_date_id."""
-    return staged.where(_after_mark(mark)).select(
+    return staged.where(on_days(PICKUP, first=mark + 1)).select(
         *STAGED_COLUMNS, date_id(PICKUP).alias("pickup_date_id")
     )
 
 
 def new_fact_rows(staged: DataFrame, rate_codes: DataFrame, payment_types: DataFrame, mark: int) -> DataFrame:
     """Valid staged trips past the mark, in the 21 fact columns."""
-    return fact_projection(valid_trips(staged.where(_after_mark(mark)), rate_codes, payment_types))
+    return fact_projection(valid_trips(staged.where(on_days(PICKUP, first=mark + 1)), rate_codes, payment_types))
 
 
 def skipped_by_day(staged: DataFrame, rate_codes: DataFrame, payment_types: DataFrame, mark: int) -> DataFrame:
     """Per pickup day at or below the mark: the valid staged trips the mark skips."""
-    on_or_before = date_id(PICKUP) <= F.lit(mark)
-    valid = valid_trips(staged.where(on_or_before), rate_codes, payment_types)
+    valid = valid_trips(staged.where(on_days(PICKUP, last=mark)), rate_codes, payment_types)
     return (
         valid.groupBy(date_id(PICKUP).alias("pickup_date_id"))
         .agg(F.count(F.lit(1)).alias("skipped"))
         .orderBy("pickup_date_id")
     )
+
+
+def missing_trips(fact: DataFrame, valid: DataFrame) -> DataFrame:
+    """Valid trips that the fact holds fewer times than they occur, as often as they are missing.
+
+    Trips are the same when all 21 columns are equal, NULL matching NULL.  Only
+    the fact's partitions of days with valid trips are read; their number is
+    bounded by the calendar.
+    """
+    days = [r[0] for r in valid.select("pickup_date_id").distinct().collect()]
+    return valid.select(*FACT_COLUMNS).exceptAll(fact.where(F.col("pickup_date_id").isin(days)).select(*FACT_COLUMNS))
+
+
+# A trip id holds the day, one of these parts of the day's trips, and a number within the part.
+ID_PARTS, ID_NUMBER_BITS = 4096, 31
+
+
+def with_trip_ids(fact: DataFrame) -> DataFrame:
+    """Add ``trip_id``, a lasting key: it depends only on the trips of the same pickup day.
+
+    An append past the high-water mark brings new days only, so it moves no id.
+    The trips of a day are dealt by a hash of all columns, so that a busy day is
+    numbered by many tasks; rows equal in all columns get numbers of their own.
+    """
+    part = F.pmod(F.xxhash64(*FACT_COLUMNS), F.lit(ID_PARTS))
+    day = F.coalesce(F.datediff(date_from_id(F.col("pickup_date_id")), F.lit("0001-01-01").cast("date")) + 1, F.lit(0))
+    within = Window.partitionBy("_day", "_part").orderBy(*[F.col(c).asc_nulls_first() for c in FACT_COLUMNS])
+    trip_id = (F.col("_day") * ID_PARTS + F.col("_part")) * F.lit(1 << ID_NUMBER_BITS) + F.row_number().over(within)
+    return fact.withColumns({"_day": day.cast("long"), "_part": part}).select(trip_id.alias("trip_id"), *FACT_COLUMNS)

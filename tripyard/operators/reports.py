@@ -9,11 +9,15 @@ rounded once, half away from zero, from exact sums and counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripyard.functions.keys import date_from_id
 from tripyard.functions.rounding import as_double, avg_round, div_round
+from tripyard.operators.dimensions import calendar
 from tripyard.session import small
 
 
@@ -49,11 +53,15 @@ def revenue_by_hour(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     ).orderBy("hour")
 
 
-def trend_by_weekday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Trips, average revenue and tip by ISO pickup weekday; weekday ascending."""
+def trend_by_weekday(fact: DataFrame) -> DataFrame:
+    """Trips, average revenue and tip by ISO pickup weekday; weekday ascending.
+
+    The calendar is worked out for the days that have trips; a key that names no
+    day is left out.
+    """
     per_day = fact.groupBy("pickup_date_id").agg(*_sums("total_amount", "tip_amount"))
-    d = small(dim_date.select("date_id", "day_of_week", "day_name", "is_weekend"))
-    j = per_day.join(d, per_day["pickup_date_id"] == d["date_id"], "inner")
+    days = calendar(per_day.select(date_from_id(F.col("pickup_date_id")).alias("full_date")).where("full_date is not null"))
+    j = per_day.join(days, per_day["pickup_date_id"] == days["date_id"], "inner")
     g = j.groupBy(
         F.col("day_of_week").cast(T.IntegerType()).alias("day_of_week"),
         F.trim(F.col("day_name")).alias("day_name"),
@@ -166,6 +174,34 @@ def revenue_by_day(fact: DataFrame) -> DataFrame:
     ).orderBy("pickup_date_id")
 
 
+def revenue_by_week(fact: DataFrame) -> DataFrame:
+    """Trips and exact revenue per pickup week, which is named by its Monday; weeks without trips are absent."""
+    per_day = fact.groupBy("pickup_date_id").agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+    monday = F.date_trunc("week", date_from_id(F.col("pickup_date_id"))).cast("date")
+    return (
+        per_day.groupBy(monday.alias("week_start"))
+        .agg(F.sum("trips").alias("trips"), F.sum("revenue").cast(T.DecimalType(20, 2)).alias("revenue"))
+        .orderBy("week_start")
+    )
+
+
+def dashboard(fact: DataFrame, dim_time: DataFrame, payment_types: DataFrame, vendors: DataFrame) -> DataFrame:
+    """All five reports as one table: report, grp (the group as text), measure and value."""
+    grouped = {
+        "revenue_by_hour": (revenue_by_hour(fact, dim_time), "hour"),
+        "trend_by_weekday": (trend_by_weekday(fact).drop("day_name", "is_weekend"), "day_of_week"),
+        "payment_distribution": (payment_distribution(fact, payment_types), "payment_name"),
+        "tip_by_vendor": (tip_by_vendor(fact, vendors), "vendor_name"),
+        "rush_hour_impact": (rush_hour_impact(fact, dim_time), "is_rush_hour"),
+    }
+    parts = []
+    for name, (rows, grp) in grouped.items():
+        measures = [c for c in rows.columns if c != grp]
+        values = rows.select(F.col(grp).cast("string").alias("grp"), *[F.col(c).cast(T.DecimalType(22, 3)).alias(c) for c in measures])
+        parts.append(values.unpivot("grp", measures, "measure", "value").select(F.lit(name).alias("report"), "grp", "measure", "value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def report_order(reports: dict[str, tuple[DataFrame, str, list]]) -> DataFrame:
     """Row order of each report: report, 1-based position and the group as text.
 

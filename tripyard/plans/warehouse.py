@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 from tripyard.functions.keys import date_id_sql, duration_minutes_sql, time_id_sql
 from tripyard.operators import cleaning, dimensions, incremental, quality
 from tripyard.schemas import FACT_COLUMNS, FACT_SCHEMA, SEED_TABLES, STAGED_COLUMNS, STAGED_SCHEMA, seed_schema
-from tripyard.sources import catalog
+from tripyard.sources import catalog, codes
 from tripyard.sources.parquet import parquet_files
 
 
@@ -88,6 +89,12 @@ def publish_seeds(spark: SparkSession, seeds: dict[str, DataFrame], layout: Layo
     return out
 
 
+def publish_code_files(spark: SparkSession, paths: dict[str, str], layout: Layout) -> dict[str, DataFrame]:
+    """Replace the published code lists by those in CSV files; bad codes in any list leave all as they are."""
+    lists = {name: codes.checked_codes(codes.read_code_list(spark, paths[name], name)) for name in SEED_TABLES}
+    return publish_seeds(spark, lists, layout)
+
+
 def publish_dimensions(spark: SparkSession, dim_date: DataFrame, layout: Layout) -> dict[str, DataFrame]:
     """Replace dim_date and dim_time and publish both in ``dwh``."""
     catalog.ensure_namespace(spark, "dwh", f"{layout.root}/dwh")
@@ -128,6 +135,39 @@ def append_fact(spark: SparkSession, staged: DataFrame, rate_codes: DataFrame, p
     return mark, int(skipped)
 
 
+def backfill_fact(spark: SparkSession, staged: DataFrame, rate_codes: DataFrame, payment_types: DataFrame,
+                  layout: Layout) -> None:
+    """Append the valid staged trips that the fact lacks, whatever their day.
+
+    Repairs what the high-water mark skipped.  Trips already loaded are not
+    doubled, repeats in staging stay repeats, and a second run adds nothing.
+    """
+    valid = cleaning.fact_trips(staged, rate_codes, payment_types)
+    write_fact(incremental.missing_trips(read_fact(spark, layout.fact), valid), layout.fact, "append")
+    catalog.ensure_namespace(spark, "dwh", f"{layout.root}/dwh")
+    catalog.publish_table(spark, "dwh", "fact_trips", layout.fact)
+
+
+class Published:
+    """The tables of a built warehouse, to report from without going back to staging."""
+
+    def __init__(self, spark: SparkSession, layout: Layout):
+        self.fact = read_fact(spark, layout.fact)
+        self.vendors, self.payment_types, self.rate_codes, self.dim_date, self.dim_time = (
+            spark.read.parquet(layout.dwh(name))
+            for name in ("dim_vendor", "dim_payment_type", "dim_rate_code", "dim_date", "dim_time")
+        )
+
+
+def published_codes(spark: SparkSession) -> DataFrame:
+    """The published code lists as one table: seed, code and name."""
+    parts = [
+        spark.table(f"dwh.{name}").select(F.lit(name).alias("seed"), F.col(key).alias("code"), F.col(label).alias("name"))
+        for name, (key, label) in SEED_TABLES.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_checks(spark: SparkSession, layout: Layout, dims: dict[str, DataFrame]) -> DataFrame:
     """The 30 checks over the written warehouse."""
     return quality.quality_report(read_fact(spark, layout.fact), dims)
@@ -141,25 +181,25 @@ def build_warehouse(spark: SparkSession, staged: DataFrame, seeds: dict[str, Dat
     ``cover_existing_fact`` it also covers the days already in the fact, so
     staging one new month never orphans older keys.
     """
-    codes = publish_seeds(spark, seeds, layout)
+    lists = publish_seeds(spark, seeds, layout)
     if cover_existing_fact:
         dd = dimensions.dim_date_cover(spark, staged, read_fact(spark, layout.fact))
     else:
         dd = dimensions.dim_date(spark, staged)
     dims = publish_dimensions(spark, dd, layout)
-    mark, skipped = append_fact(spark, staged, codes["dim_rate_code"], codes["dim_payment_type"], layout)
-    dims.update(codes)
+    mark, skipped = append_fact(spark, staged, lists["dim_rate_code"], lists["dim_payment_type"], layout)
+    dims.update(lists)
     return BuildResult(read_fact(spark, layout.fact), run_checks(spark, layout, dims), mark, skipped)
 
 
 def full_refresh(spark: SparkSession, staged: DataFrame, seeds: dict[str, DataFrame], layout: Layout) -> BuildResult:
     """Rebuild dim_date, dim_time and the whole fact from staging, discarding the earlier fact."""
-    codes = publish_seeds(spark, seeds, layout)
+    lists = publish_seeds(spark, seeds, layout)
     dims = publish_dimensions(spark, dimensions.dim_date(spark, staged), layout)
-    fact = cleaning.fact_trips(staged, codes["dim_rate_code"], codes["dim_payment_type"])
+    fact = cleaning.fact_trips(staged, lists["dim_rate_code"], lists["dim_payment_type"])
     write_fact(fact, layout.fact, "overwrite")
     catalog.publish_table(spark, "dwh", "fact_trips", layout.fact)
-    dims.update(codes)
+    dims.update(lists)
     return BuildResult(read_fact(spark, layout.fact), run_checks(spark, layout, dims), 0, 0)
 
 

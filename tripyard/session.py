@@ -31,6 +31,13 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tripyard/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a frame to a fresh work folder and read it back, so that later steps share it and never recompute it."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of a frame; exact for generated ranges,
     file-size based for scans, very large when unknown."""

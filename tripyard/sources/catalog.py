@@ -29,10 +29,3 @@ def publish_view(spark: SparkSession, namespace: str, name: str, select_sql: str
 
 def table_exists(spark: SparkSession, qualified: str) -> bool:
     return spark.catalog.tableExists(qualified)
-
-
-def table_location(spark: SparkSession, qualified: str) -> str | None:
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect():
-        if row["col_name"] == "Location":
-            return row["data_type"]
-    return None
