@@ -42,8 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add each text's token ids, and whether they decode to the same bytes."""
-    vocabulary = byte_pairs.load_vocabulary(spark)
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary, bytes_col="_decoded")
+    decoded = byte_pairs.encode_and_decode(docs, byte_pairs.load_vocabulary(spark), bytes_col="_decoded")
     intact = F.col("_decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.withColumn("intact", intact).drop("_decoded")
 

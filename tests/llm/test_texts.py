@@ -76,6 +76,7 @@ def test_byte_pairs_as_columns(spark, vocabulary):
     rows = byte_pairs.decode(byte_pairs.encode(docs, shared), shared).orderBy("doc_id").collect()
     assert [bytes(r.decoded) for r in rows] == [b"hello there", b"", b""]
     assert [len(r.token_ids) for r in rows] == [2, 0, 0]
+    assert byte_pairs.encode_and_decode(docs, shared).orderBy("doc_id").collect() == rows
 
 
 def test_certain_secrets_have_exact_places():

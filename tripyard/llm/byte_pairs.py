@@ -186,30 +186,42 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def _ids(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    rows = [vocabulary.encode(text.as_py() or "") for text in texts]
+    ends = np.cumsum([0] + [len(r) for r in rows])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
+
+
+def _bytes(vocabulary: Vocabulary, rows: pa.Array) -> pa.Array:
+    return pa.array((vocabulary.decode(ids.values.to_numpy()).tobytes() if ids.is_valid else b"" for ids in rows), pa.binary())
+
+
 def encode(docs: DataFrame, vocabulary, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """Add the token ids of each whole text as ``array<int>``.
 
     ``vocabulary`` is a broadcast ``Vocabulary``.  Special tokens in a text are
     ordinary text.  A null or empty text has no tokens.
     """
-
-    def ids(texts: pa.Array) -> list[pa.Array]:
-        encode_one = vocabulary.value.encode
-        rows = [encode_one(text.as_py() or "") for text in texts]
-        ends = np.cumsum([0] + [len(r) for r in rows])
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))]
-
-    return add_columns(docs, text_col, f"`{ids_col}` array<int>", ids)
+    return add_columns(docs, text_col, f"`{ids_col}` array<int>", lambda texts: [_ids(vocabulary.value, texts)])
 
 
 def decode(docs: DataFrame, vocabulary, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
     """Add the bytes that each row's token ids stand for; null ids give no bytes."""
+    return add_columns(docs, ids_col, f"`{bytes_col}` binary", lambda rows: [_bytes(vocabulary.value, rows)])
+
+
+def encode_and_decode(docs: DataFrame, vocabulary, text_col: str = "text", ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
+    """Add the token ids of each whole text and the bytes they decode to.
+
+    The same as ``encode`` and then ``decode``, but one Python process for each
+    task does both, so that the vocabulary is held once.
+    """
 
-    def back(rows: pa.Array) -> list[pa.Array]:
-        decode_one = vocabulary.value.decode
-        return [pa.array((decode_one(ids.values.to_numpy()).tobytes() if ids.is_valid else b"" for ids in rows), pa.binary())]
+    def both(texts: pa.Array) -> list[pa.Array]:
+        ids = _ids(vocabulary.value, texts)
+        return [ids, _bytes(vocabulary.value, ids)]
 
-    return add_columns(docs, ids_col, f"`{bytes_col}` binary", back)
+    return add_columns(docs, text_col, f"`{ids_col}` array<int>, `{bytes_col}` binary", both)
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None):

@@ -42,9 +42,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as digests."""
-    vocabulary = byte_pairs.load_vocabulary(spark)
-    encoded = byte_pairs.encode(documents(spark, folder).select("doc_id", "text"), vocabulary).drop("text")
-    decoded = byte_pairs.decode(encoded, vocabulary)
+    texts = documents(spark, folder).select("doc_id", "text")
+    decoded = byte_pairs.encode_and_decode(texts, byte_pairs.load_vocabulary(spark))
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return decoded.select(
         "doc_id",
