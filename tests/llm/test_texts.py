@@ -59,6 +59,7 @@ def vocabulary():
 def test_byte_pairs_equal_the_public_tokenizer(vocabulary):
     public = tiktoken.Encoding("public", pat_str=PUBLISHED, mergeable_ranks=vocabulary.ranks, special_tokens={})
     texts = ["", "it's 12345 ½ <|endoftext|>", "a" * 20_000, "中文 éà\x85 \xa0x", "\x1c \x1d\t\r\n  b ", "🙂🙂\x00", "qzx" * 900, "They'LL  we'll"]
+    texts.append("don't  stop\n\n 12 é. " * 12_000)  # is worked on in several stretches
     for text in texts:
         ids = vocabulary.encode(text)
         assert ids.tolist() == public.encode_ordinary(text)

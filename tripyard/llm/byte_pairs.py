@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 from collections import defaultdict
+from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import chain, count
 
@@ -31,6 +32,10 @@ PATTERN = r""" ?\p{L}++|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s
 ASCII_PATTERN = r""" ?[A-Za-z]++|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]++| ?[^\t-\r 0-9A-Za-z]++|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 # Pre-tokens whose tokens a worker remembers, and the longest that it remembers.
 REMEMBERED, REMEMBERED_LENGTH = 500_000, 40
+# Characters or tokens worked on at once, so that one very long text needs little memory.
+STRETCH = 1 << 16
+# No pre-token holds a space after another character, so a text can be cut there.
+WORD_END = re.compile(r"\w(?= )")
 _PRIME, _NONE = (1 << 31) - 1, -1
 
 
@@ -91,6 +96,7 @@ class Vocabulary:
         inverse = {rank: token for token, rank in ranks.items()}
         tokens = [inverse.get(i, b"") for i in range(max(inverse, default=-1) + 1)]
         self.lengths = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.hash = PerfectHash(list(ranks))
         self.slots: list[tuple[bytes, int]] = [(b"", -1)] * len(ranks)
@@ -154,14 +160,27 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, each pre-token on its own."""
-        return np.frombuffer(b"".join(map(self.known.__getitem__, self.split(text))), np.int32)
+        stretches = (b"".join(map(self.known.__getitem__, self.split(part))) for part in _stretches(text))
+        return np.frombuffer(b"".join(stretches), np.int32)
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of all tokens one after the other."""
+        return np.concatenate([self.bytes[:0], *(self._decode(ids[i : i + STRETCH]) for i in range(0, len(ids), STRETCH))])
+
+    def _decode(self, ids: np.ndarray) -> np.ndarray:
         lengths = self.lengths[ids]
         ends = np.cumsum(lengths)
-        shift = (np.cumsum(self.lengths) - self.lengths)[ids] - (ends - lengths)
-        return self.bytes[np.repeat(shift, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        shift = self.starts[ids] - (ends - lengths)
+        return self.bytes[np.repeat(shift, lengths) + np.arange(ends[-1])]
+
+
+def _stretches(text: str) -> Iterator[str]:
+    """Consecutive parts of a text, cut only between pre-tokens."""
+    start = 0
+    while len(text) - start > STRETCH and (end := WORD_END.search(text, start + STRETCH)):
+        yield text[start : end.end()]
+        start = end.end()
+    yield text[start:]
 
 
 class _Known(dict):

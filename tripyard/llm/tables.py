@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import types as T
 
 from tripyard.session import work_dir
 
+PART_BYTES = 4 << 20
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a frame to the shared work folder and read it back.
@@ -24,6 +27,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about ``PART_BYTES``, so that results never pile up for a whole batch."""
+    rows = max(1, batch.num_rows * PART_BYTES // max(1, batch.nbytes))
+    return (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+
+
 def add_columns(df: DataFrame, source: str, new: str, compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """Add columns that ``compute`` derives from one column, an Arrow batch at a time.
 
@@ -37,7 +46,7 @@ def add_columns(df: DataFrame, source: str, new: str, compute: Callable[[pa.Arra
     schema = T.StructType([df.schema[i] for i in passed] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(_parts, batches)):
             old = [batch.column(i) for i in passed]
             yield pa.RecordBatch.from_arrays(old + compute(batch.column(at)), names=schema.names)
 
