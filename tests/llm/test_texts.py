@@ -13,6 +13,7 @@ from tripyard.llm.near_duplicates import near_duplicates
 WORDS = [f"w{i}" for i in range(400)]
 # Made-up credentials for the tests.
 ACCESS_KEY, HEX_KEY = "AKIA" + "ABCDEFGH12345678", "0123456789abcdef" * 2
+OPAQUE_KEY = "madeUp/Key+4Tests" * 2 + "Only12"
 # The split pattern as published with the rank files.
 PUBLISHED = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -96,6 +97,24 @@ def test_weak_parts_count_only_together():
     assert secrets.secret_spans(f"{login}\n\npassword = longenough1")[1] == []
 
 
+@pytest.mark.parametrize("equals", ["=", " = ", "='", '="', ' = "'])
+def test_settings_in_env_files_are_parts(equals):
+    def found(*settings):
+        end = equals.strip(" =")
+        text = "\n".join(f"{name}{equals}{value}{end}" for name, value in settings)
+        return [(k, text[a:b]) for a, b, k in secrets.secret_spans(text)[1]]
+
+    assert found(("AWS_ACCESS_KEY_ID", ACCESS_KEY), ("AWS_SECRET_ACCESS_KEY", OPAQUE_KEY)) == [("opaque", OPAQUE_KEY)]
+    assert found(("DB_USER", "somebody"), ("DB_PASSWORD", "longenough1")) == [("login", f"USER{equals}somebody")]
+    assert {k for k, _ in found(("aws_access_key_id", "somebody"), ("signing", OPAQUE_KEY))} == {"login", "opaque"}
+
+
+def test_address_with_a_long_parameter_is_no_secret_by_itself():
+    link = f"https://example.org/watch?list={OPAQUE_KEY}"
+    assert secrets.secret_spans(f"{link}\n{link}")[1] == []
+    assert {k for _, _, k in secrets.secret_spans(f"{link}&user=somebody")[1]} == {"login", "parameter"}
+
+
 def test_masking_leaves_other_rows_alone(spark):
     docs = documents(spark, [(1, f"a {ACCESS_KEY} b", "s"), (2, "plain", "s"), (3, None, "s")])
     masked = secrets.mask_secrets(docs)

@@ -30,20 +30,23 @@ ASSIGN_WORD = re.compile("passw|secret|token|api_?key", re.ASCII | re.IGNORECASE
 
 # Kinds reported only beside a complement.
 LOGIN = re.compile(
-    r"""\b(?:user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]{3,})""",
+    r"""(?<![A-Za-z0-9])(?:user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]{3,})""",
     re.ASCII | re.IGNORECASE,
 )
 ENDPOINT = re.compile(r"""\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3|ftp)://[^\s"'<>]{4,}""", re.ASCII)
-OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])(?=[0-9A-Z+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}")
+OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])(?=[0-9A-Z+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}")
 HAS_ENDPOINT, HAS_LOGIN = "://", re.compile("user|login|account|client|access", re.ASCII | re.IGNORECASE)
 BLANK_LINE = re.compile(r"\n[ \t\r]*\n")
-# What a weak part needs close by: another part of one of these kinds.
+# What a weak part needs close by: another part of one of these kinds.  A parameter
+# is an opaque value after '=' in an address; ordinary links have them too, so an
+# address does not complement it.
 COMPLEMENTS = {
-    "login": ("assign", "hex", "opaque"),
+    "login": ("assign", "hex", "opaque", "parameter"),
     "endpoint": ("assign", "access", "opaque"),
     "opaque": ("access", "login", "endpoint"),
+    "parameter": ("access", "login"),
 }
-KINDS = ("assign", "access", "hex", "login", "endpoint", "opaque")
+KINDS = ("assign", "access", "hex", "login", "endpoint", "opaque", "parameter")
 
 Span = tuple[int, int, str]
 
@@ -66,7 +69,8 @@ def linked_spans(text: str, certain: list[Span]) -> list[Span]:
     if HAS_LOGIN.search(text):
         weak += [(*m.span(), "login") for m in LOGIN.finditer(text)]
     if weak or any(kind == "access" for _, _, kind in certain):
-        weak += [(*m.span(), "opaque") for m in OPAQUE.finditer(text)]
+        places = [s for s in weak if s[2] == "endpoint"]
+        weak += [(*m.span(), _opaque_kind(text, m.start(), places)) for m in OPAQUE.finditer(text)]
     weak = [s for s in weak if not any(a < s[1] and s[0] < b for a, b, _ in _near(certain, s))]
     if not weak:
         return []
@@ -86,6 +90,12 @@ def linked_spans(text: str, certain: list[Span]) -> list[Span]:
     return [s for s in weak if complemented(s)]
 
 
+def _opaque_kind(text: str, start: int, places: list[Span]) -> str:
+    """Whether an opaque value stands by itself or as a parameter in one of the sorted addresses."""
+    at = bisect_left(places, (start,)) - 1
+    return "parameter" if at >= 0 and start < places[at][1] and text[start - 1] == "=" else "opaque"
+
+
 def _near(spans: list[Span], s: Span) -> list[Span]:
     """The sorted spans that may overlap s: kinds overlap at most once each before it."""
     at = bisect_left(spans, (s[0],))
