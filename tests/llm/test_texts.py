@@ -1,6 +1,7 @@
 """Text operators on small tables, among them nulls, empty texts, repeated rows and other columns."""
 
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -180,6 +181,25 @@ def test_licence_notices_by_family(spark):
     assert found == {(100, 1, "MIT"), (101, 0, "CC-BY-NC-4.0")}
 
 
+def test_wrapped_licence_headers_are_one_notice(spark):
+    rows = [(i, " ".join(WORDS[i : i + 9]), "s") for i in range(60)]
+    expected = set()
+    for family in ("MIT", "BSD-3-Clause", "GPL-3.0"):
+        for width, mark in ((50, ""), (72, "# "), (80, " * ")):
+            lines = [mark + line for line in textwrap.wrap(" ".join(licences.HEADERS[family].split()), width)]
+            expected.add((len(rows), 2, family))
+            rows.append((len(rows), "\n".join(["Some text", mark, *lines[:3], mark, *lines[3:], "More text"]), "s"))
+    found = licences.find_licences(documents(spark, rows)).collect()
+    assert len(found) == len(expected) and {(r.doc_id, r.line, r.family) for r in found} == expected
+
+
+def test_lines_of_different_notices_stay_apart(spark):
+    text = "The terms of\nReleased under the MIT License\nReleased under the MIT License\nLicensed under CC BY 4.0\nthe other parts"
+    rows = [(i, " ".join(WORDS[i : i + 9]), "s") for i in range(60)] + [(100, text, "s")]
+    found = sorted((r.line, r.family) for r in licences.find_licences(documents(spark, rows)).collect())
+    assert found == [(1, "MIT"), (2, "MIT"), (3, "CC-BY-4.0")]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, []).limit(0)
     assert near_duplicates(docs).count() == 0 and mixing.mix(docs).count() == 0

@@ -1,18 +1,24 @@
 """Licence notices in text, by a trained paragraph classifier and a comparison with templates.
 
-A paragraph is a line.  Its single words and word pairs go to a logistic
-regression that tells licence families from each other and from ordinary text.
-It is trained on the notices below, each with words left out in turn, and on
-lines of the given documents.  A family is reported only when the paragraph also
-holds most of one of its notices; a paragraph that looks like a licence but
-matches no notice is reported as ``unknown``.
+A paragraph is a line, or several where a notice is wrapped: a line is joined to
+the one before when the words on both sides of the break follow each other in a
+licence's wording.  Comment marks and blank lines between do not matter, and a
+notice of one line stays apart from the text around it.  A paragraph's single
+words and word pairs go to a logistic regression that tells licence families from
+each other and from ordinary text.  It is trained on the notices below, each with
+words left out in turn, on the longer texts that hold them, and on lines of the
+given documents.  A family is reported only when the paragraph also holds most of
+one of its notices; a paragraph that looks like a licence but matches no notice is
+reported as ``unknown``.
 
 Everything runs as Spark expressions and Spark's own classifier.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from itertools import chain
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -50,6 +56,42 @@ NOTICES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "proprietary": ["All rights reserved"],
 }
+# Longer texts that notices are part of, as they stand in files.
+HEADERS = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+        with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
+        applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
+        WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
+        permissions and limitations under the License.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+        list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+        3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND
+        CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+        MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS
+        BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+        PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON
+        ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY
+        WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+        License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+        This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty
+        of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. You should have
+        received a copy of the GNU General Public License along with this program. If not, see <https://www.gnu.org/licenses/>.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
+        use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom
+        the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+        notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+        WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+        PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+        OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+        SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+}
 UNKNOWN = "unknown"
 # Share of a notice's words and word pairs that a paragraph must hold to confirm the family.
 CONFIRMED = 0.75
@@ -57,8 +99,11 @@ CONFIRMED = 0.75
 ORDINARY, FALSE_ALARMS = 4000, 0.001
 
 
+WORD = r"[a-z0-9]+(?:\.[0-9]+)*"
+
+
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9]+(?:\.[0-9]+)*"), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
 def grams(words: Column) -> Column:
@@ -67,6 +112,38 @@ def grams(words: Column) -> Column:
     return F.array_distinct(F.concat(words, F.slice(pairs, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))))
 
 
+def _sequences() -> list[str]:
+    """Every three words that follow each other in a licence's wording, and every four with one of the middle two open."""
+    known = [re.findall(WORD, text.lower()) for text in [*chain(*NOTICES.values()), *HEADERS.values()]]
+    found = {" ".join(t) for w in known for t in zip(w, w[1:], w[2:])}
+    for w in known:
+        for a, b, c, d in zip(w, w[1:], w[2:], w[3:]):
+            found |= {f"{a} * {c} {d}", f"{a} {b} * {d}"}
+    return sorted(found)
+
+
+def paragraphs(docs: DataFrame) -> DataFrame:
+    """The lines of each ``text`` that have words, with the lines of a wrapped notice as one: ``doc_id``, ``line``, ``words``."""
+    known = _sequences()
+
+    def goes_on(before: Column, after: Column) -> Column:
+        """Whether the two words before a break and the two after it are in a licence's order, but for one at most."""
+        a, b, c, d = F.get(before, F.size(before) - 2), F.get(before, F.size(before) - 1), F.get(after, F.lit(0)), F.get(after, F.lit(1))
+        tried = [(a, b, c), (b, c, d), (a, F.lit("*"), c, d), (a, b, F.lit("*"), d)]
+        return reduce(lambda x, y: x | y, [F.concat_ws(" ", *t).isin(known) for t in tried])
+
+    numbered = F.transform(F.split("text", r"\r\n|\r|\n"), lambda text, i: F.struct(i.alias("line"), words(text).alias("words")))
+    lines = docs.select("doc_id", F.filter(numbered, lambda x: F.size(x["words"]) > 0).alias("lines")).where(F.size("lines") > 0)
+    at = lambda k: F.element_at("lines", k)["words"]
+    first = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda k: F.when(k == 1, True).otherwise(~goes_on(at(k - 1), at(k))))
+    parts = lines.select("doc_id", "lines", first.alias("first"))
+    joined = F.transform("first", lambda k, i: F.struct(
+        F.element_at("lines", k)["line"].alias("line"),
+        F.flatten(F.slice("lines", k, F.coalesce(F.get("first", i + 1), F.size("lines") + 1) - k)["words"]).alias("words"),
+    ))
+    return parts.select("doc_id", F.inline(joined))
+
+
 def _notices(docs: DataFrame) -> DataFrame:
     rows = [(family, notice) for family, notices in NOTICES.items() for notice in notices]
     return docs.sparkSession.createDataFrame(rows, "family string, notice string").select("family", words(F.col("notice")).alias("words"))
@@ -106,6 +183,8 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[CountVectorizerModel
     left_out = F.explode(F.concat(F.array("words"), F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.concat(
         F.slice("words", F.lit(1), i - 1), F.slice("words", i + 1, F.size("words"))))))
     licence = notices.select("family", left_out.alias("words")).where(F.size("words") > 1)
+    headers = docs.sparkSession.createDataFrame(list(HEADERS.items()), "family string, header string")
+    licence = licence.unionByName(headers.select("family", words(F.col("header")).alias("words")))
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDINARY // 4).distinct()
     ordinary = (
         docs.select("doc_id", F.col(text_col).alias("text")).join(F.broadcast(chosen), "doc_id")
@@ -124,18 +203,18 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[CountVectorizerModel
 
 
 def find_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """One row per licence notice: ``doc_id``, ``line`` from 0, ``family``, ``probability`` and ``overlap``.
+    """One row per licence notice: ``doc_id``, its first ``line`` from 0, ``family``, ``probability`` and ``overlap``.
 
     ``overlap`` is the largest share of a notice of that family found in the
-    line.  Null and empty texts have no notice; an empty table gives no rows.
+    paragraph.  Null and empty texts have no notice; an empty table gives no rows.
     """
     vectorizer, model, least, listed = train(docs, text_col)
     families = [UNKNOWN, *NOTICES]
     templates = {r.family: r.notices for r in _notices(docs).groupBy("family").agg(F.collect_list(grams(F.col("words"))).alias("notices")).collect()}
     notices = F.array(*[F.array(*[F.array(*map(F.lit, n)) for n in templates[f]]) for f in NOTICES])
     text = docs.select("doc_id", F.col(text_col).alias("text")).where(_holds_any(F.col("text"), listed))
-    lines = text.select("doc_id", F.posexplode(F.split("text", r"\r\n|\r|\n")).alias("line", "paragraph")).where(_holds_any(F.col("paragraph"), listed))
-    scored = model.transform(vectorizer.transform(lines.select("doc_id", "line", grams(words(F.col("paragraph"))).alias("grams"))))
+    likely = paragraphs(text).where(F.array_join("words", " ").rlike("|".join(map(re.escape, listed))))
+    scored = model.transform(vectorizer.transform(likely.select("doc_id", "line", grams(F.col("words")).alias("grams"))))
     chances = vector_to_array("probability")
     best = F.array_max(F.slice(chances, 2, len(NOTICES)))
     ranked = scored.select("doc_id", "line", "grams", best.alias("probability"), (1 - chances[0]).alias("licence"), F.array_position(F.slice(chances, 2, len(NOTICES)), best).cast("int").alias("at"))
