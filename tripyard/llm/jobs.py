@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tripyard.llm import byte_pairs, languages, mixing, quality, secrets, toxicity
 from tripyard.llm import near_duplicates as near
+from tripyard.llm.chats import chat_digests, format_chats
+from tripyard.llm.hard_negatives import hard_negatives
 from tripyard.llm.licences import find_licences
 from tripyard.llm.nearest_vectors import top_inner_products
 from tripyard.llm.similar_vectors import similar_vectors
-from tripyard.llm.tables import labelled_sample
+from tripyard.llm.tables import labelled_sample, stored
+from tripyard.llm.vector_codes import compress
+from tripyard.session import small
 from tripyard.sources.tables import read_table
 
 
@@ -107,3 +111,25 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document, by family."""
     return find_licences(documents(spark, folder))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, what it loses, and the loss of its label in all."""
+    coded, books = compress(read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    coded = stored(coded, "vector-codes")
+    losses = small(stored(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors"))
+    numbers = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    return coded.join(losses.withColumnRenamed("label", "_label"), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.sha2(F.lit(numbers), 256).alias("codebooks_sha256")
+    )
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Format conversations for training and digest what the result says when it is read back."""
+    vocabulary = byte_pairs.load_vocabulary(turns.sparkSession)
+    return chat_digests(format_chats(turns, vocabulary), vocabulary)
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of the five best matches of every hundredth embedding."""
+    return hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
