@@ -18,16 +18,16 @@ def test_refused_cast_gate_names_its_losses(spark, sf001):
 def test_append_skips_up_to_the_mark_and_a_rerun_adds_nothing(spark, sf001):
     w = jobs.Warehouse(spark, sf001)
     layout = warehouse.Layout(work_dir(spark, "append-test"))
-    warehouse.write_fact(w.prior_fact, layout.fact, "overwrite")
+    layout.trip_fact(spark).replace(w.prior_fact, "earlier")
     before = w.prior_fact.count()
     mark, skipped = warehouse.append_fact(spark, w.staged, w.rate_codes, w.payment_types, layout)
-    after = warehouse.read_fact(spark, layout.fact)
+    after = layout.trip_fact(spark).rows()
     assert mark == 20210320
     assert after.where("pickup_date_id <= 20210320").count() == before
     assert after.count() - before + skipped == w.fact.count()
     size = after.count()
     warehouse.append_fact(spark, w.staged.where("tpep_pickup_datetime < '2021-05-31'"), w.rate_codes, w.payment_types, layout)
-    assert warehouse.read_fact(spark, layout.fact).count() == size
+    assert layout.trip_fact(spark).rows().count() == size
 
 
 def test_layers_leave_out_the_session_views(spark, sf001):

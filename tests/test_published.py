@@ -20,14 +20,14 @@ def built(spark, sf001):
     """A fact with an earlier build's trips and those appended past its mark."""
     w = jobs.Warehouse(spark, sf001)
     layout = warehouse.Layout(work_dir(spark, "published-test"))
-    warehouse.write_fact(w.prior_fact, layout.fact, "overwrite")
+    layout.trip_fact(spark).replace(w.prior_fact, "earlier")
     warehouse.append_fact(spark, w.staged, w.rate_codes, w.payment_types, layout)
     return w, layout
 
 
 def test_trip_ids_are_unique_and_outlast_an_append(spark, built):
     w, layout = built
-    grown = incremental.with_trip_ids(warehouse.read_fact(spark, layout.fact))
+    grown = incremental.with_trip_ids(layout.trip_fact(spark).rows())
     before = incremental.with_trip_ids(w.prior_fact.repartition(5, "total_amount"))
     ids = grown.agg(F.count("*"), F.count("trip_id"), F.countDistinct("trip_id"), F.min("trip_id")).first()
     assert ids[0] == ids[1] == ids[2] and ids[3] > 0
@@ -39,7 +39,7 @@ def test_backfill_adds_what_the_mark_skipped_once(spark, built):
     want = Counter(w.prior_fact.collect()) | Counter(w.fact.collect())  # the larger count of each row
     for _ in range(2):
         warehouse.backfill_fact(spark, w.staged, w.rate_codes, w.payment_types, layout)
-        assert Counter(warehouse.read_fact(spark, layout.fact).collect()) == want
+        assert Counter(layout.trip_fact(spark).rows().collect()) == want
 
 
 def test_reports_from_a_built_warehouse_equal_those_from_staging(spark, sf001):
@@ -48,10 +48,10 @@ def test_reports_from_a_built_warehouse_equal_those_from_staging(spark, sf001):
     seeds = {"dim_vendor": w.vendors, "dim_payment_type": w.payment_types, "dim_rate_code": w.rate_codes}
     warehouse.full_refresh(spark, w.staged, seeds, layout)
     built = warehouse.Published(spark, layout)
-    rows = reports.dashboard(built.fact, built.dim_time, built.payment_types, built.vendors)
+    rows = reports.dashboard(built.reports())
     assert not [f for f in rows.inputFiles() if "yellow_trips" in f]
     found = {(r.report, r.grp, r.measure): r.value for r in rows.collect()}
-    assert found == {(r.report, r.grp, r.measure): r.value for r in reports.dashboard(w.fact, w.dim_time, w.payment_types, w.vendors).collect()}
+    assert found == {(r.report, r.grp, r.measure): r.value for r in reports.dashboard(reports.all_reports(w.fact, w.dim_time, w.payment_types, w.vendors)).collect()}
     for r in jobs.tip_by_vendor(spark, sf001).collect():
         assert found["tip_by_vendor", r.vendor_name, "avg_tip"] == Decimal(str(r.avg_tip))
     assert {g for report, g, _ in found if report == "rush_hour_impact"} == {"true", "false"}

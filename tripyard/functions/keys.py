@@ -77,3 +77,22 @@ def _midnight(key: int, days: int = 0) -> dt.datetime | None:
         return dt.datetime(key // 10000, key // 100 % 100, key % 100) + dt.timedelta(days=days)
     except (ValueError, OverflowError):
         return None
+
+
+def clustered(bits: dict[str, int]) -> Column:
+    """A sort key that keeps rows close which are close in several columns at once.
+
+    ``bits`` tells how many bits the values of each column need.  The bits are
+    interleaved, the highest first, so that a stretch of sorted rows has a narrow
+    range of every column.  Larger values count as the largest, null as 0.
+    """
+    width = max(bits.values())
+    key, used = F.lit(0).cast("long"), 0
+    for level in range(width):  # from the lowest bit up; columns with fewer bits take part in the highest levels
+        for name, count in reversed(bits.items()):
+            bit = level - (width - count)
+            if bit >= 0:
+                value = F.greatest(F.lit(0), F.least(F.coalesce(name, F.lit(0)), F.lit((1 << count) - 1)))
+                key = key + F.shiftleft(F.shiftright(value, bit).bitwiseAND(1).cast("long"), used)
+                used += 1
+    return key

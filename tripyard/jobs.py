@@ -9,16 +9,18 @@ job's result as a DataFrame.  They are thin: all the work is in
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
-
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.keys import on_days
-from tripyard.operators import analytics, audit, cleaning, dimensions, incremental, joins, listing, quality, reports
-from tripyard.plans import ingest, warehouse
+from tripyard.operators import (
+    analytics, audit, cleaning, dimensions, forecast, incremental, inference, joins, listing, quality, reports,
+)
+from tripyard.plans import fact_loads, ingest, warehouse
 from tripyard.session import work_dir
 from tripyard.sources import jdbc, landing, parquet, tables
 
@@ -120,7 +122,7 @@ def revenue_by_week(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """All five reports over the fact of an earlier build, as it stands."""
     w = Warehouse(spark, folder)
-    return reports.dashboard(w.prior_fact, w.dim_time, w.payment_types, w.vendors)
+    return reports.dashboard(reports.all_reports(w.prior_fact, w.dim_time, w.payment_types, w.vendors))
 
 
 def report_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,8 +266,8 @@ def fact_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Build the fact, write it partitioned by pickup day to a fresh work folder, read it back."""
     w = Warehouse(spark, folder)
     out = work_dir(spark, "fact_trips")
-    warehouse.write_fact(w.fact, out, "overwrite")
-    return warehouse.read_fact(spark, out)
+    fact_loads.write_days(w.fact, out)
+    return fact_loads.read_days(spark, out)
 
 
 def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,10 +343,11 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     layout = warehouse.Layout(work_dir(spark, "quality_report"))
     result = warehouse.full_refresh(spark, w.staged, _seeds(w), layout)
     try:
-        result.raise_for_checks()
+        rows = result.raise_for_checks()
     except quality.QualityCheckFailed as failed:
         logging.getLogger(__name__).warning("%s", failed)
-    return result.checks
+        rows = failed.rows
+    return spark.createDataFrame(rows, result.checks.schema)
 
 
 # Listings -------------------------------------------------------------------
@@ -394,6 +397,14 @@ def pickup_zone_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.pickup_zone_clusters(Warehouse(spark, folder).fact)
 
 
+# The first day of the week that is forecast.
+FORECAST_FROM = dt.date(2021, 5, 25)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.demand_forecast(Warehouse(spark, folder).fact, FORECAST_FROM)
+
+
 # Landing text audit ----------------------------------------------------------
 
 
@@ -431,6 +442,10 @@ def csv_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audit.csv_profile(Warehouse(spark, folder).lines)
 
 
+def landing_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.column_types(Warehouse(spark, folder).lines)
+
+
 # Incremental builds ---------------------------------------------------------
 
 

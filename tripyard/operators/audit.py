@@ -37,6 +37,11 @@ def audit_checksum(raw: DataFrame) -> DataFrame:
     )
 
 
+def fact_checksum(fact: DataFrame) -> DataFrame:
+    """One row: the number of trips and three exact sums, to compare a fact before and after a change."""
+    return fact.agg(F.count("*").alias("trips"), *[F.sum(c).cast(SUM_MONEY).alias(f"sum_{c}") for c in CHECKSUM_COLUMNS])
+
+
 def losses(audit_row) -> list[tuple[str, int]]:
     """(staged column, loss count) for every column of an audit row with losses."""
     return [(c, int(audit_row[f"lost_{c}"])) for c in CAST_COLUMNS if audit_row[f"lost_{c}"]]
@@ -88,13 +93,16 @@ def file_audit(audit_rows: DataFrame) -> DataFrame:
 
     ``audit_rows`` holds the 19 raw strings, ``file_name`` and ``ragged``.
     """
-    typed = typed_trips(audit_rows, keep=["file_name", "ragged"], with_lost=True)
-    lost_cells = sum((F.when(~F.col("ragged"), F.col(c)).otherwise(0) for c in lost_columns()), F.lit(0))
-    per = typed.groupBy("file_name").agg(
+    whole = ~F.col("ragged")
+    fields = {staged: (F.col(name), typed_value(F.col(name), kind)) for name, (staged, kind) in zip(RAW_COLUMNS, STAGED_FIELDS)}
+    lost_cells = sum(
+        (F.count(F.when(whole, filled(raw))) - F.count(F.when(whole, typed)) for raw, typed in (fields[c] for c in CAST_COLUMNS)), F.lit(0)
+    )
+    per = audit_rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_rows"),
-        F.count_if(F.col("ragged")).alias("ragged_rows"),
-        F.sum(lost_cells).cast(T.LongType()).alias("lost_cells"),
-        F.sum(F.when(~F.col("ragged"), F.col("total_amount"))).cast(SUM_MONEY).alias("sum_total_amount"),
+        F.count_if(~whole).alias("ragged_rows"),
+        lost_cells.cast(T.LongType()).alias("lost_cells"),
+        F.sum(F.when(whole, fields["total_amount"][1])).cast(SUM_MONEY).alias("sum_total_amount"),
     )
     return per.withColumn("passed", (F.col("ragged_rows") == 0) & (F.col("lost_cells") == 0))
 

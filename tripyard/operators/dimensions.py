@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,13 +46,15 @@ TIME_PERIODS = [
 LATE_NIGHT = "Đêm khuya"
 
 
+def bounds_of_dates() -> list[Column]:
+    """Aggregates of staged trips: the least and greatest calendar date over pickup and dropoff."""
+    p, d = F.to_date(F.col(PICKUP)), F.to_date(F.col(DROPOFF))
+    return [F.least(F.min(p), F.min(d)).alias("min_date"), F.greatest(F.max(p), F.max(d)).alias("max_date")]
+
+
 def date_bounds(staged: DataFrame) -> DataFrame:
     """One row: the least and greatest calendar date over pickup and dropoff."""
-    p, d = F.to_date(F.col(PICKUP)), F.to_date(F.col(DROPOFF))
-    return staged.agg(
-        F.least(F.min(p), F.min(d)).alias("min_date"),
-        F.greatest(F.max(p), F.max(d)).alias("max_date"),
-    )
+    return staged.agg(*bounds_of_dates())
 
 
 def date_id_bounds(fact: DataFrame) -> DataFrame:
@@ -83,9 +85,14 @@ def dim_date_between(spark: SparkSession, lo: dt.date | None, hi: dt.date | None
     return calendar(spark.range(0, days, numPartitions=max(1, min(days // 4096 + 1, 64))).select(d.alias("full_date")))
 
 
+def weekday(day: Column) -> dict[str, Column]:
+    """ISO weekday, name padded to 9 characters and weekend flag of a date."""
+    number = (F.weekday(day) + 1).cast(T.ShortType())
+    return {"day_of_week": number, "day_name": F.rpad(F.date_format(day, "EEEE"), 9, " "), "is_weekend": number.isin(6, 7)}
+
+
 def calendar(dates: DataFrame) -> DataFrame:
     """The date dimension's columns for each ``full_date``."""
-    dow = (F.weekday("full_date") + 1).cast(T.ShortType())
     return dates.select(
         (F.year("full_date") * 10000 + F.month("full_date") * 100 + F.dayofmonth("full_date"))
         .cast(T.IntegerType())
@@ -95,9 +102,7 @@ def calendar(dates: DataFrame) -> DataFrame:
         F.month("full_date").cast(T.ShortType()).alias("month"),
         F.quarter("full_date").cast(T.ShortType()).alias("quarter"),
         F.year("full_date").cast(T.ShortType()).alias("year"),
-        dow.alias("day_of_week"),
-        F.rpad(F.date_format("full_date", "EEEE"), 9, " ").alias("day_name"),
-        dow.isin(6, 7).alias("is_weekend"),
+        *[value.alias(name) for name, value in weekday(F.col("full_date")).items()],
     )
 
 

@@ -55,7 +55,8 @@ def missing_trips(fact: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 # A trip id holds the day, one of these parts of the day's trips, and a number within the part.
-ID_PARTS, ID_NUMBER_BITS = 4096, 31
+# With 22 bits for the days up to the year 9999 that makes 63.
+ID_PARTS, ID_NUMBER_BITS = 4096, 29
 
 
 def with_trip_ids(fact: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ operand passes the rule checks.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,26 +134,63 @@ def quality_report(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     ``dims`` maps dim_date, dim_time, dim_vendor, dim_payment_type and
     dim_rate_code to their tables.
     """
-    out = _long_form(_with_parent_flags(fact, dims), _fact_counts(fact, dims))
-    for part in _dim_counts(dims):
-        out = out.unionByName(part)
-    return out.select("check_name", "failures", (F.col("failures") == 0).alias("passed"))
+    return _passed(reduce(DataFrame.unionByName, _dim_counts(dims), _long_form(_with_parent_flags(fact, dims), _fact_counts(fact, dims))))
+
+
+# Key counts: ``name`` is a key column with one of its values in ``key``, or a rule with the trips that break it.
+COUNTS_SCHEMA = "name string, key int, trips long"
+
+
+def key_counts(fact: DataFrame) -> DataFrame:
+    """For each pickup day, how many trips have each value of each key and how many break each rule.
+
+    The counts of different trips can be added up.  Since they keep the key values,
+    they also tell what breaks when a dimension changes later.
+    """
+    keys = [F.struct(F.lit(c).alias("name"), F.col(c).alias("key")) for c in FACT_KEYS]
+    broken = [F.when(rule(), F.struct(F.lit(name).alias("name"), F.lit(None).cast("int").alias("key"))) for name, rule in RULE_CHECKS.items()]
+    facts = fact.select("pickup_date_id", F.explode(F.array_compact(F.array(*keys, *broken))).alias("fact"))
+    return facts.groupBy("pickup_date_id", "fact.name", "fact.key").agg(F.count("*").alias("trips"))
+
+
+def report_from_counts(counts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The 30 checks from stored :func:`key_counts` and the dimensions, without reading a trip."""
+    each = counts.groupBy("name", "key").agg(F.sum("trips").alias("trips"))
+    parents = reduce(DataFrame.unionByName, [
+        dims[parent].select(F.lit(c).alias("_name"), F.col(key).cast("int").alias("_key")).distinct() for c, parent, key in RELATIONSHIPS
+    ])
+    known = each.join(parents, (F.col("name") == F.col("_name")) & (F.col("key") == F.col("_key")), "left")
+    is_key = F.col("name").isin(FACT_KEYS)
+    check = (
+        F.when(~is_key, F.col("name"))
+        .when(F.col("key").isNull(), F.concat(F.lit("not_null:fact_trips."), "name"))
+        .when(F.col("_key").isNull(), F.concat(F.lit("relationships:fact_trips."), "name"))
+    )
+    found = known.groupBy(check.alias("check_name")).agg(F.sum("trips").alias("failures"))
+    names = [n for n in check_names() if n in RULE_CHECKS or ":fact_trips." in n]
+    every = counts.sparkSession.createDataFrame([(n,) for n in names], "check_name string")
+    of_fact = every.join(found, "check_name", "left").select("check_name", F.coalesce("failures", F.lit(0)).alias("failures"))
+    return _passed(reduce(DataFrame.unionByName, _dim_counts(dims), of_fact))
+
+
+def _passed(counted: DataFrame) -> DataFrame:
+    return counted.select("check_name", F.col("failures").cast("long").alias("failures"), (F.col("failures") == 0).alias("passed"))
 
 
 class QualityCheckFailed(RuntimeError):
     """Raised after reporting when any warehouse check finds offending rows."""
 
-    def __init__(self, failed: list[tuple[str, int]]):
-        self.failed = failed
+    def __init__(self, failed: list[tuple[str, int]], rows: list):
+        self.failed, self.rows = failed, rows
         super().__init__("quality checks failed: " + ", ".join(f"{n}={c}" for n, c in failed))
 
 
 def enforce(report: DataFrame) -> list:
-    """Collect a (30-row) report and raise when any check failed."""
+    """Collect a (30-row) report and raise when any check failed; the error carries the rows."""
     rows = report.collect()
     failed = [(r["check_name"], r["failures"]) for r in rows if not r["passed"]]
     if failed:
-        raise QualityCheckFailed(failed)
+        raise QualityCheckFailed(failed, rows)
     return rows
 
 

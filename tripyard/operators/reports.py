@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.functions.keys import date_from_id
 from tripyard.functions.rounding import as_double, avg_round, div_round
-from tripyard.operators.dimensions import calendar
+from tripyard.operators.dimensions import weekday
 from tripyard.session import small
 
 
@@ -44,8 +44,11 @@ def revenue_by_hour(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     per_minute = fact.groupBy("pickup_time_id").agg(*_sums("total_amount"))
     t = small(dim_time.select("time_id", "hour"))
     j = per_minute.join(t, per_minute["pickup_time_id"] == t["time_id"], "inner")
-    by_hour = j.groupBy("hour").agg(*_resum("total_amount"))
-    return by_hour.select(
+    return _hours(j)
+
+
+def _hours(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("hour").agg(*_resum("total_amount")).select(
         F.col("hour").cast(T.IntegerType()).alias("hour"),
         F.col("trips").cast(T.LongType()).alias("trips"),
         _avg2("total_amount").alias("avg_revenue"),
@@ -56,13 +59,14 @@ def revenue_by_hour(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
 def trend_by_weekday(fact: DataFrame) -> DataFrame:
     """Trips, average revenue and tip by ISO pickup weekday; weekday ascending.
 
-    The calendar is worked out for the days that have trips; a key that names no
-    day is left out.
+    The weekday follows from the day's key; a key that names no day is left out.
     """
-    per_day = fact.groupBy("pickup_date_id").agg(*_sums("total_amount", "tip_amount"))
-    days = calendar(per_day.select(date_from_id(F.col("pickup_date_id")).alias("full_date")).where("full_date is not null"))
-    j = per_day.join(days, per_day["pickup_date_id"] == days["date_id"], "inner")
-    g = j.groupBy(
+    return _weekdays(fact.groupBy("pickup_date_id").agg(*_sums("total_amount", "tip_amount")))
+
+
+def _weekdays(sums: DataFrame) -> DataFrame:
+    days = sums.withColumn("day", date_from_id(F.col("pickup_date_id"))).where("day is not null").withColumns(weekday(F.col("day")))
+    g = days.groupBy(
         F.col("day_of_week").cast(T.IntegerType()).alias("day_of_week"),
         F.trim(F.col("day_name")).alias("day_name"),
         "is_weekend",
@@ -84,9 +88,12 @@ def _pct_of_total(trips_col: str = "trips"):
 
 def payment_distribution(fact: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
     """Trips, share of trips, average revenue and tip per payment name; most trips first."""
-    per_type = fact.groupBy("payment_type_id").agg(*_sums("total_amount", "tip_amount"))
+    return _payments(fact.groupBy("payment_type_id").agg(*_sums("total_amount", "tip_amount")), dim_payment_type)
+
+
+def _payments(sums: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
     p = small(dim_payment_type.select("payment_type_id", "payment_name"))
-    g = per_type.join(p, "payment_type_id", "inner").groupBy("payment_name").agg(
+    g = sums.join(p, "payment_type_id", "inner").groupBy("payment_name").agg(
         *_resum("total_amount", "tip_amount")
     )
     # The window runs over at most one row per payment name.
@@ -101,9 +108,12 @@ def payment_distribution(fact: DataFrame, dim_payment_type: DataFrame) -> DataFr
 
 def tip_by_vendor(fact: DataFrame, dim_vendor: DataFrame) -> DataFrame:
     """Per known vendor: trips, average tip, distance, revenue and tip share of revenue."""
-    per_vendor = fact.groupBy("vendor_id").agg(*_sums("tip_amount", "trip_distance", "total_amount"))
+    return _vendors(fact.groupBy("vendor_id").agg(*_sums("tip_amount", "trip_distance", "total_amount")), dim_vendor)
+
+
+def _vendors(sums: DataFrame, dim_vendor: DataFrame) -> DataFrame:
     v = small(dim_vendor.select("vendor_id", "vendor_name"))
-    g = per_vendor.join(v, "vendor_id", "inner").groupBy("vendor_name").agg(
+    g = sums.join(v, "vendor_id", "inner").groupBy("vendor_name").agg(
         *_resum("tip_amount", "trip_distance", "total_amount")
     )
     # 100 * mean(tip) / mean(total) = 100 * s_tip * n_total / (s_total * n_tip), from unrounded sums.
@@ -140,7 +150,11 @@ def rush_hour_impact(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     )
     t = small(dim_time.select("time_id", "is_rush_hour"))
     j = per_minute.join(t, per_minute["pickup_time_id"] == t["time_id"], "inner")
-    g = j.groupBy("is_rush_hour").agg(*_resum("trip_distance", "seconds", "total_amount"))
+    return _rush(j)
+
+
+def _rush(sums: DataFrame) -> DataFrame:
+    g = sums.groupBy("is_rush_hour").agg(*_resum("trip_distance", "seconds", "total_amount"))
     # mean distance / mean minutes = 60 * s_dist * n_sec / (n_dist * s_sec)
     speed = div_round(
         F.col("s_trip_distance") * F.lit(100) * F.lit(60) * F.col("n_seconds"),
@@ -185,23 +199,122 @@ def revenue_by_week(fact: DataFrame) -> DataFrame:
     )
 
 
-def dashboard(fact: DataFrame, dim_time: DataFrame, payment_types: DataFrame, vendors: DataFrame) -> DataFrame:
-    """All five reports as one table: report, grp (the group as text), measure and value."""
-    grouped = {
-        "revenue_by_hour": (revenue_by_hour(fact, dim_time), "hour"),
-        "trend_by_weekday": (trend_by_weekday(fact).drop("day_name", "is_weekend"), "day_of_week"),
-        "payment_distribution": (payment_distribution(fact, payment_types), "payment_name"),
-        "tip_by_vendor": (tip_by_vendor(fact, vendors), "vendor_name"),
-        "rush_hour_impact": (rush_hour_impact(fact, dim_time), "is_rush_hour"),
+# Stored totals: one row for each pickup day, hour, vendor and payment type that has trips.
+TOTAL_KEYS = ["pickup_date_id", "pickup_hour", "vendor_id", "payment_type_id"]
+TOTALS_SCHEMA = (
+    "pickup_date_id int, pickup_hour int, vendor_id int, payment_type_id int, trips long, "
+    "revenue decimal(20,2), revenue_trips long, tips decimal(20,2), tip_trips long, distance decimal(20,2), "
+    "timed_trips long, timed_distance decimal(20,2), timed_minutes decimal(30,10), timed_revenue decimal(20,2), timed_revenue_trips long"
+)
+
+
+def _as_totals(grouped: DataFrame) -> DataFrame:
+    """Sums in their declared types, 0 where there was nothing to add."""
+    fields = T.StructType.fromDDL(TOTALS_SCHEMA).fields
+    return grouped.select(*TOTAL_KEYS, *[F.coalesce(F.col(f.name), F.lit(0)).cast(f.dataType).alias(f.name) for f in fields[len(TOTAL_KEYS):]])
+
+
+def trip_totals(fact: DataFrame) -> DataFrame:
+    """Sums from which all five reports can be made, in ``TOTALS_SCHEMA``.
+
+    The ``timed_`` sums are those of trips lasting more than 0 and less than 180
+    minutes.  Totals of different trips can be added up.
+    """
+    minutes = F.col("trip_duration_min")
+    timed = lambda value: F.when((minutes > 0) & (minutes < 180), value)
+    return _as_totals(
+        fact.groupBy("pickup_date_id", F.floor(F.col("pickup_time_id") / 60).cast("int").alias("pickup_hour"), "vendor_id", "payment_type_id").agg(
+            F.count("*").alias("trips"),
+            F.sum("total_amount").alias("revenue"),
+            F.count("total_amount").alias("revenue_trips"),
+            F.sum("tip_amount").alias("tips"),
+            F.count("tip_amount").alias("tip_trips"),
+            F.sum("trip_distance").alias("distance"),
+            F.count(timed(F.lit(1))).alias("timed_trips"),
+            F.sum(timed(F.col("trip_distance"))).alias("timed_distance"),
+            F.sum(timed(minutes)).alias("timed_minutes"),
+            F.sum(timed(F.col("total_amount"))).alias("timed_revenue"),
+            F.count(timed(F.col("total_amount"))).alias("timed_revenue_trips"),
+        )
+    )
+
+
+def added_totals(totals: DataFrame) -> DataFrame:
+    """Add up totals that have the same keys."""
+    values = [c for c in T.StructType.fromDDL(TOTALS_SCHEMA).names if c not in TOTAL_KEYS]
+    return _as_totals(totals.groupBy(*TOTAL_KEYS).agg(*[F.sum(c).alias(c) for c in values]))
+
+
+def _sums_from(prefix: str, **columns: tuple[str, str]) -> list[Column]:
+    """Name stored totals as the reports name their sums; nothing was added up where no value was counted."""
+    out = []
+    for name, (total, count) in columns.items():
+        n = F.col(prefix + count)
+        out += [F.when(n > 0, F.col(prefix + total)).alias(f"s_{name}"), n.alias(f"n_{name}")]
+    return out
+
+
+def hours_from_totals(totals: DataFrame) -> DataFrame:
+    """:func:`revenue_by_hour` from stored totals."""
+    return _hours(totals.select(F.col("pickup_hour").alias("hour"), "trips", *_sums_from("", total_amount=("revenue", "revenue_trips"))))
+
+
+def reports_from_totals(totals: DataFrame, dim_time: DataFrame, payment_types: DataFrame, vendors: DataFrame) -> dict[str, DataFrame]:
+    """The five reports from stored totals alone, equal to those made from the trips."""
+    every = totals.select(
+        *TOTAL_KEYS,
+        "trips",
+        *_sums_from("", total_amount=("revenue", "revenue_trips"), tip_amount=("tips", "tip_trips"), trip_distance=("distance", "trips")),
+    )
+    # Each trip's minutes are rounded to ten places, far too little to move a total by half a second.
+    seconds = F.round(F.col("timed_minutes") * 60, 0).cast(T.DecimalType(20, 0))
+    timed = totals.where("timed_trips > 0").select(
+        "pickup_hour", F.col("timed_trips").alias("trips"), seconds.alias("s_seconds"), F.col("timed_trips").alias("n_seconds"),
+        *_sums_from("timed_", total_amount=("revenue", "revenue_trips"), trip_distance=("distance", "trips")),
+    )
+    hours = small(dim_time.select("hour", "is_rush_hour").distinct())
+    in_hour = lambda rows: rows.join(hours, rows["pickup_hour"] == hours["hour"])
+    return {
+        "revenue_by_hour": _hours(in_hour(every)),
+        "trend_by_weekday": _weekdays(every),
+        "payment_distribution": _payments(every, payment_types),
+        "tip_by_vendor": _vendors(every, vendors),
+        "rush_hour_impact": _rush(in_hour(timed)),
     }
+
+
+# The group column of each report.
+REPORT_GROUPS = {
+    "revenue_by_hour": "hour",
+    "trend_by_weekday": "day_of_week",
+    "payment_distribution": "payment_name",
+    "tip_by_vendor": "vendor_name",
+    "rush_hour_impact": "is_rush_hour",
+}
+
+
+def dashboard(reports: dict[str, DataFrame]) -> DataFrame:
+    """Reports as one table: report, grp (the group as text), measure and value."""
     parts = []
-    for name, (rows, grp) in grouped.items():
-        measures = [c for c in rows.columns if c != grp]
+    for name, rows in reports.items():
+        grp = REPORT_GROUPS[name]
+        measures = [c for c in rows.columns if c not in (grp, "day_name", "is_weekend")]
         values = rows.select(F.col(grp).cast("string").alias("grp"), *[F.col(c).cast(T.DecimalType(22, 3)).alias(c) for c in measures])
         parts.append(values.unpivot("grp", measures, "measure", "value").select(F.lit(name).alias("report"), "grp", "measure", "value"))
     return reduce(DataFrame.unionByName, parts)
 
 
+def all_reports(fact: DataFrame, dim_time: DataFrame, payment_types: DataFrame, vendors: DataFrame) -> dict[str, DataFrame]:
+    """The five reports made from the trips."""
+    return {
+        "revenue_by_hour": revenue_by_hour(fact, dim_time),
+        "trend_by_weekday": trend_by_weekday(fact),
+        "payment_distribution": payment_distribution(fact, payment_types),
+        "tip_by_vendor": tip_by_vendor(fact, vendors),
+        "rush_hour_impact": rush_hour_impact(fact, dim_time),
+    }
+
+
 def report_order(reports: dict[str, tuple[DataFrame, str, list]]) -> DataFrame:
     """Row order of each report: report, 1-based position and the group as text.
 

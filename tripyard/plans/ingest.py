@@ -21,7 +21,9 @@ from tripyard.plans.warehouse import (
     StagingNotDeclared,
     STAGING_TABLE,
     build_warehouse,
+    declare_staging,
     reload_staging,
+    staged_span,
     staging,
 )
 from tripyard.schemas import SUM_MONEY
@@ -159,13 +161,11 @@ def end_to_end_refresh(spark: SparkSession, paths: list[str], seeds: dict[str, D
     and run the 30 checks.  A failed step stops every later one, and a failed
     check fails the run after the report, unless ``fail_on_checks`` is off.
     """
-    from tripyard.plans.warehouse import declare_staging
-
     typed_dir = f"{layout.root}/typed/{layout.new_staging_version().rsplit('/', 1)[-1]}"
     type_landing_files(spark, paths, typed_dir)
     declare_staging(spark, layout)
     reload_staging(spark, read_typed(spark, typed_dir), layout)
-    result = build_warehouse(spark, staging(spark), seeds, layout, cover_existing_fact=True)
+    result = build_warehouse(spark, staging(spark), seeds, layout, cover_existing_fact=True, span=staged_span(spark))
     if fail_on_checks:
         result.raise_for_checks()
     return result

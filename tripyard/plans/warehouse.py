@@ -3,32 +3,30 @@
 Layout under one root folder (all Parquet)::
 
     staging/yellow_trips/v-<id>    typed staging, one folder per load
-    dwh/dim_vendor, dim_payment_type, dim_rate_code
-    dwh/dim_date, dwh/dim_time     replaced by every build
-    dwh/fact_trips                 append-only, partitioned by pickup_date_id
+    dwh/<dimension>/v-<id>         code lists, dim_date and dim_time, one folder per build
+    dwh/fact_trips, dwh_loads      the trip fact (see :mod:`tripyard.plans.fact_loads`)
     dwh/rejected_trips             quarantine, partitioned by pickup_date_id
 
-The fact is written after a REBALANCE on pickup_date_id: one shuffle groups
-each day's rows into few writers, and adaptive execution splits a hot day
-across several tasks and merges small days, so file sizes stay even without
-a sampling pass.
+Every table is written to a new folder before its name points there, so readers
+never meet a half-written table, and a table may be built from itself.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.functions.keys import date_id_sql, duration_minutes_sql, time_id_sql
-from tripyard.operators import cleaning, dimensions, incremental, quality
-from tripyard.schemas import FACT_COLUMNS, FACT_SCHEMA, SEED_TABLES, STAGED_COLUMNS, STAGED_SCHEMA, seed_schema
+from tripyard.functions.keys import date_id_sql, duration_minutes_sql, on_days, time_id_sql
+from tripyard.operators import cleaning, dimensions, incremental, quality, reports
+from tripyard.plans.fact_loads import TripFact
+from tripyard.schemas import SEED_TABLES, STAGED_COLUMNS, STAGED_SCHEMA, seed_schema
 from tripyard.sources import catalog, codes
-from tripyard.sources.parquet import parquet_files
 
 
 @dataclass(frozen=True)
@@ -38,10 +36,6 @@ class Layout:
     def dwh(self, name: str) -> str:
         return f"{self.root}/dwh/{name}"
 
-    @property
-    def fact(self) -> str:
-        return self.dwh("fact_trips")
-
     @property
     def staging_base(self) -> str:
         return f"{self.root}/staging/yellow_trips"
@@ -49,26 +43,8 @@ class Layout:
     def new_staging_version(self) -> str:
         return f"{self.staging_base}/v-{uuid.uuid4().hex[:12]}"
 
-
-def read_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table in a folder; empty when the folder does not exist yet."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    if not path.getFileSystem(conf).exists(path):
-        return spark.createDataFrame([], FACT_SCHEMA)
-    return spark.read.schema(FACT_SCHEMA).option("basePath", folder).parquet(folder).select(*FACT_COLUMNS)
-
-
-def write_fact(fact: DataFrame, folder: str, mode: str = "append") -> None:
-    """Write fact rows partitioned by pickup day (see the module note on skew)."""
-    (
-        fact.select(*FACT_COLUMNS)
-        .hint("rebalance", "pickup_date_id")
-        .write.mode(mode)
-        .partitionBy("pickup_date_id")
-        .parquet(folder)
-    )
+    def trip_fact(self, spark: SparkSession) -> TripFact:
+        return TripFact(spark, self.root)
 
 
 def write_rejected(rejected: DataFrame, folder: str) -> None:
@@ -76,17 +52,19 @@ def write_rejected(rejected: DataFrame, folder: str) -> None:
     rejected.write.mode("overwrite").parquet(folder)
 
 
-def publish_seeds(spark: SparkSession, seeds: dict[str, DataFrame], layout: Layout) -> dict[str, DataFrame]:
-    """Write the three code lists with declared types and publish them in ``dwh``."""
+def _publish(spark: SparkSession, rows: DataFrame, layout: Layout, name: str) -> DataFrame:
+    """Replace a small table of ``dwh``; returns it read by name."""
     catalog.ensure_namespace(spark, "dwh", f"{layout.root}/dwh")
-    out = {}
-    for name in SEED_TABLES:
-        schema = seed_schema(name)
-        typed = seeds[name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        typed.coalesce(1).write.mode("overwrite").parquet(layout.dwh(name))
-        catalog.publish_table(spark, "dwh", name, layout.dwh(name))
-        out[name] = spark.read.parquet(layout.dwh(name))
-    return out
+    folder = f"{layout.dwh(name)}/v-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(folder)
+    catalog.publish_table(spark, "dwh", name, folder)
+    return spark.table(f"dwh.{name}")
+
+
+def publish_seeds(spark: SparkSession, seeds: dict[str, DataFrame], layout: Layout) -> dict[str, DataFrame]:
+    """Publish the three code lists with their declared types in ``dwh``."""
+    typed = lambda name: seeds[name].select(*[F.col(f.name).cast(f.dataType) for f in seed_schema(name).fields])
+    return {name: _publish(spark, typed(name).coalesce(1), layout, name) for name in SEED_TABLES}
 
 
 def publish_code_files(spark: SparkSession, paths: dict[str, str], layout: Layout) -> dict[str, DataFrame]:
@@ -96,13 +74,16 @@ def publish_code_files(spark: SparkSession, paths: dict[str, str], layout: Layou
 
 
 def publish_dimensions(spark: SparkSession, dim_date: DataFrame, layout: Layout) -> dict[str, DataFrame]:
-    """Replace dim_date and dim_time and publish both in ``dwh``."""
-    catalog.ensure_namespace(spark, "dwh", f"{layout.root}/dwh")
-    dim_date.write.mode("overwrite").parquet(layout.dwh("dim_date"))
-    dimensions.dim_time(spark).write.mode("overwrite").parquet(layout.dwh("dim_time"))
-    for name in ("dim_date", "dim_time"):
-        catalog.publish_table(spark, "dwh", name, layout.dwh(name))
-    return {name: spark.read.parquet(layout.dwh(name)) for name in ("dim_date", "dim_time")}
+    """Replace dim_date and dim_time in ``dwh``."""
+    return {
+        "dim_date": _publish(spark, dim_date, layout, "dim_date"),
+        "dim_time": _publish(spark, dimensions.dim_time(spark), layout, "dim_time"),
+    }
+
+
+def cover_fact_days(spark: SparkSession, layout: Layout) -> None:
+    """Publish a dim_date that has every day named by a key of the fact; the days come from stored counts."""
+    _publish(spark, dimensions.dim_date_between(spark, *layout.trip_fact(spark).date_span()), layout, "dim_date")
 
 
 @dataclass
@@ -124,14 +105,12 @@ def append_fact(spark: SparkSession, staged: DataFrame, rate_codes: DataFrame, p
     The mark is read before anything is written.  No merge, no deduplication:
     a rerun adds nothing unless a row lies past the new mark.
     """
-    mark = incremental.high_water_mark(read_fact(spark, layout.fact))
+    fact = layout.trip_fact(spark)
+    mark = fact.mark()
     skipped = incremental.skipped_by_day(staged, rate_codes, payment_types, mark).agg(
         F.coalesce(F.sum("skipped"), F.lit(0)).alias("n")
     ).first()["n"]
-    new = incremental.new_fact_rows(staged, rate_codes, payment_types, mark)
-    write_fact(new, layout.fact, "append")
-    catalog.ensure_namespace(spark, "dwh", f"{layout.root}/dwh")
-    catalog.publish_table(spark, "dwh", "fact_trips", layout.fact)
+    fact.add(incremental.new_fact_rows(staged, rate_codes, payment_types, mark), f"after-{mark}")
     return mark, int(skipped)
 
 
@@ -142,22 +121,36 @@ def backfill_fact(spark: SparkSession, staged: DataFrame, rate_codes: DataFrame,
     Repairs what the high-water mark skipped.  Trips already loaded are not
     doubled, repeats in staging stay repeats, and a second run adds nothing.
     """
+    fact = layout.trip_fact(spark)
     valid = cleaning.fact_trips(staged, rate_codes, payment_types)
-    write_fact(incremental.missing_trips(read_fact(spark, layout.fact), valid), layout.fact, "append")
-    catalog.ensure_namespace(spark, "dwh", f"{layout.root}/dwh")
-    catalog.publish_table(spark, "dwh", "fact_trips", layout.fact)
+    fact.add(incremental.missing_trips(fact.rows(), valid), f"backfill-{uuid.uuid4().hex[:12]}")
+
+
+def reissue_days(spark: SparkSession, staged: DataFrame, rate_codes: DataFrame, payment_types: DataFrame,
+                 layout: Layout, first: int, last: int) -> None:
+    """Replace the fact's trips of a span of pickup days, both included, by the valid staged ones.
+
+    Only the pickup day decides.  Other days stay as they are, and a day without
+    valid staged trips is empty afterwards.
+    """
+    days = staged.where(on_days(cleaning.PICKUP, first, last))
+    layout.trip_fact(spark).replace(cleaning.fact_trips(days, rate_codes, payment_types), "reissue", (first, last))
 
 
 class Published:
-    """The tables of a built warehouse, to report from without going back to staging."""
+    """The tables of a built warehouse by name, to report from without going back to staging."""
 
     def __init__(self, spark: SparkSession, layout: Layout):
-        self.fact = read_fact(spark, layout.fact)
+        self.trip_fact = layout.trip_fact(spark)
+        self.fact = self.trip_fact.rows()
         self.vendors, self.payment_types, self.rate_codes, self.dim_date, self.dim_time = (
-            spark.read.parquet(layout.dwh(name))
-            for name in ("dim_vendor", "dim_payment_type", "dim_rate_code", "dim_date", "dim_time")
+            spark.table(f"dwh.{name}") for name in ("dim_vendor", "dim_payment_type", "dim_rate_code", "dim_date", "dim_time")
         )
 
+    def reports(self) -> dict[str, DataFrame]:
+        """The five reports, made from stored totals; no trip is read."""
+        return reports.reports_from_totals(self.trip_fact.totals(), self.dim_time, self.payment_types, self.vendors)
+
 
 def published_codes(spark: SparkSession) -> DataFrame:
     """The published code lists as one table: seed, code and name."""
@@ -169,38 +162,34 @@ def published_codes(spark: SparkSession) -> DataFrame:
 
 
 def run_checks(spark: SparkSession, layout: Layout, dims: dict[str, DataFrame]) -> DataFrame:
-    """The 30 checks over the written warehouse."""
-    return quality.quality_report(read_fact(spark, layout.fact), dims)
+    """The 30 checks of the written warehouse, from counts kept with each load; no trip is read again."""
+    return quality.report_from_counts(layout.trip_fact(spark).key_counts(), dims)
 
 
 def build_warehouse(spark: SparkSession, staged: DataFrame, seeds: dict[str, DataFrame], layout: Layout,
-                    cover_existing_fact: bool = False) -> BuildResult:
+                    cover_existing_fact: bool = False, span: tuple | None = None) -> BuildResult:
     """Seeds, dimensions, an incremental fact append, then all checks.
 
-    dim_date is rebuilt from all staged timestamps; with
-    ``cover_existing_fact`` it also covers the days already in the fact, so
-    staging one new month never orphans older keys.
+    dim_date covers all staged timestamps; ``span``, their first and last day, saves
+    looking for them.  With ``cover_existing_fact`` it also covers the days already
+    in the fact, so staging one new month never orphans older keys.
     """
     lists = publish_seeds(spark, seeds, layout)
+    span = span or dimensions.collect_bounds(dimensions.date_bounds(staged))
     if cover_existing_fact:
-        dd = dimensions.dim_date_cover(spark, staged, read_fact(spark, layout.fact))
-    else:
-        dd = dimensions.dim_date(spark, staged)
-    dims = publish_dimensions(spark, dd, layout)
+        span = dimensions.widen(span, layout.trip_fact(spark).date_span())
+    dims = publish_dimensions(spark, dimensions.dim_date_between(spark, *span), layout)
     mark, skipped = append_fact(spark, staged, lists["dim_rate_code"], lists["dim_payment_type"], layout)
-    dims.update(lists)
-    return BuildResult(read_fact(spark, layout.fact), run_checks(spark, layout, dims), mark, skipped)
+    return BuildResult(layout.trip_fact(spark).rows(), run_checks(spark, layout, dims | lists), mark, skipped)
 
 
 def full_refresh(spark: SparkSession, staged: DataFrame, seeds: dict[str, DataFrame], layout: Layout) -> BuildResult:
     """Rebuild dim_date, dim_time and the whole fact from staging, discarding the earlier fact."""
     lists = publish_seeds(spark, seeds, layout)
     dims = publish_dimensions(spark, dimensions.dim_date(spark, staged), layout)
-    fact = cleaning.fact_trips(staged, lists["dim_rate_code"], lists["dim_payment_type"])
-    write_fact(fact, layout.fact, "overwrite")
-    catalog.publish_table(spark, "dwh", "fact_trips", layout.fact)
-    dims.update(lists)
-    return BuildResult(read_fact(spark, layout.fact), run_checks(spark, layout, dims), 0, 0)
+    fact = layout.trip_fact(spark)
+    fact.replace(cleaning.fact_trips(staged, lists["dim_rate_code"], lists["dim_payment_type"]), "refresh")
+    return BuildResult(fact.rows(), run_checks(spark, layout, dims | lists), 0, 0)
 
 
 def table_row_counts(staged: DataFrame, fact: DataFrame, dim_date: DataFrame, dim_time: DataFrame) -> DataFrame:
@@ -223,6 +212,8 @@ def table_row_counts(staged: DataFrame, fact: DataFrame, dim_date: DataFrame, di
 # Staging --------------------------------------------------------------------
 
 STAGING_TABLE = "staging.yellow_trips"
+# Kept with the staging table: the first and last day among its timestamps.
+DAY_PROPERTIES = ["min_date", "max_date"]
 
 
 def declare_staging(spark: SparkSession, layout: Layout) -> str:
@@ -244,23 +235,30 @@ def reload_staging(spark: SparkSession, typed: DataFrame, layout: Layout) -> int
 
     The new rows are written to a fresh version folder and the table is then
     repointed at it, so a failed read or write leaves the old content in
-    place, and a rerun gives the same table.
+    place, and a rerun gives the same table.  The first and last day among the
+    timestamps are observed on the way and kept with the table.
     """
     if not catalog.table_exists(spark, STAGING_TABLE):
         raise StagingNotDeclared(f"{STAGING_TABLE} is not declared")
-    from pyspark.sql import Observation
-
     missing = [c for c in STAGED_COLUMNS if c not in typed.columns]
     if missing:
         raise ValueError(f"source lacks staged columns: {missing}")
     target = layout.new_staging_version()
     obs = Observation("staging_load")
     out = typed.select(*[F.col(f.name).cast(f.dataType) for f in STAGED_SCHEMA.fields]).observe(
-        obs, F.count(F.lit(1)).alias("rows")
+        obs, F.count(F.lit(1)).alias("rows"), *dimensions.bounds_of_dates()
     )
     out.write.mode("errorifexists").parquet(target)
-    catalog.publish_table(spark, "staging", "yellow_trips", target)
-    return int(obs.get["rows"])
+    seen = obs.get
+    days = {name: str(seen[name] or "") for name in DAY_PROPERTIES}
+    catalog.publish_table(spark, "staging", "yellow_trips", target, days)
+    return int(seen["rows"])
+
+
+def staged_span(spark: SparkSession) -> tuple[dt.date | None, dt.date | None] | None:
+    """The first and last day in staging, as observed when it was loaded; None if it never was."""
+    days = [catalog.table_property(spark, STAGING_TABLE, name) for name in DAY_PROPERTIES]
+    return None if None in days else tuple(dt.date.fromisoformat(d) if d else None for d in days)
 
 
 def staging(spark: SparkSession) -> DataFrame:
@@ -301,7 +299,7 @@ def materialize_layers(spark: SparkSession, staged: DataFrame, seeds: dict[str,
     catalog.ensure_namespace(spark, "intermediate", f"{layout.root}/intermediate")
     catalog.publish_view(spark, "staging_dbt", "stg_yellow_trips", _stg_sql())
     catalog.publish_view(spark, "intermediate", "int_yellow_trips_keyed", _keyed_sql())
-    build_warehouse(spark, staging(spark), seeds, layout)
+    build_warehouse(spark, staging(spark), seeds, layout, span=staged_span(spark))
     rows = []
     for ns in ("staging_dbt", "intermediate", "dwh"):
         for t in spark.catalog.listTables(ns):

@@ -22,6 +22,14 @@ def parquet_files(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().toString() for s in statuses if s.isFile()]
 
 
+def subfolders(spark: SparkSession, folder: str, complete: bool = False) -> list[str]:
+    """Names of the folders directly in a folder, none if it is missing; with ``complete`` only those whose write finished."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + ("/*/_SUCCESS" if complete else "/*"))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [(s.getPath().getParent() if complete else s.getPath()).getName() for s in found if complete or s.isDirectory()]
+
+
 def read_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Read the 19 staged columns, by name and in staged order, from every Parquet file.
 
