@@ -1,15 +1,18 @@
 """Landing CSV reads, the typing gate and the streaming ingest, on small files the tests write."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from tripyard.operators import audit
-from tripyard.plans import ingest
+from tripyard.operators import audit, cleaning
+from tripyard.plans import ingest, warehouse
+from tripyard.plans.fact_loads import TripFact
 from tripyard.sources import landing
 from tripyard.streaming import landing as stream
-from tests.rows import codes
+from tests.rows import codes, frame, trip
 
 # Made-up landing lines for the tests: a header, a good trip, and variants.
 HEADER = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,pickup_longitude,"
@@ -98,6 +101,49 @@ def test_stream_takes_each_file_once_and_resumes(spark, folder):
     assert [(h.hour, h.trips, h.avg_revenue) for h in hours] == [(8, 3, 15.3)]
 
 
+def test_landed_files_join_the_published_fact_once(spark, folder, monkeypatch):
+    """The stream stops between writing a batch's trips and entering them in the ledger, and is started again."""
+    rates, pays, _ = codes(spark)
+    land = os.path.join(folder, "landing")
+    os.makedirs(land)
+    _write(land, "f1.csv", [HEADER, GOOD, GOOD])
+    targets = stream.IngestTargets(os.path.join(folder, "warehouse"))
+    earlier = cleaning.fact_projection(frame(spark, [trip(tpep_dropoff_datetime=dt.datetime(2016, 2, 1))]))
+    targets.trip_fact(spark).replace(earlier, "earlier")
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(TripFact, "_record", stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            stream.run_ingest(spark, land, targets, rates, pays)
+    assert spark.table("dwh.fact_trips").count() == 1
+    for _ in range(2):
+        stream.run_ingest(spark, land, targets, rates, pays)
+        assert spark.table("dwh.fact_trips").count() == 3
+    days = [r.full_date for r in spark.table("dwh.dim_date").orderBy("full_date").collect()]
+    assert days[0] == dt.date(2016, 1, 15) and days[-1] == dt.date(2016, 2, 1) and len(days) == 18
+
+
+def test_monthly_refresh_loads_checks_and_appends(spark, folder):
+    rates, pays, vendors = codes(spark)
+    seeds = {"dim_vendor": vendors, "dim_payment_type": pays, "dim_rate_code": rates}
+    layout = warehouse.Layout(os.path.join(folder, "refresh"))
+    late = GOOD.replace("2016-01-15", "2016-01-14")
+    first, second = (_write(folder, name, [HEADER, *lines]) for name, lines in (("m1.csv", [GOOD, GOOD]), ("m2.csv", [GOOD.replace("2016-01-15", "2016-02-03"), late])))
+    result = ingest.end_to_end_refresh(spark, [first], seeds, layout)
+    assert result.fact.count() == 2 and result.mark == 0 and all(r.passed for r in result.checks.collect())
+    result = ingest.end_to_end_refresh(spark, [second], seeds, layout)
+    assert sorted(r.pickup_date_id for r in result.fact.collect()) == [20160115, 20160115, 20160203] and result.skipped == 1
+    assert all(r.passed for r in result.checks.collect()) and warehouse.staging(spark).count() == 2
+    assert spark.table("dwh.dim_date").agg(F.min("date_id"), F.max("date_id")).first() == (20160114, 20160203)
+    bad = _write(folder, "m3.csv", [HEADER, SHORT])
+    with pytest.raises(Exception):
+        ingest.end_to_end_refresh(spark, [bad], seeds, layout)
+    assert warehouse.staging(spark).count() == 2 and spark.table("dwh.fact_trips").count() == 3
+
+
 def test_lines_split_like_the_csv_reader(spark):
     lines = spark.createDataFrame(
         [(1, "f.csv", 1, HEADER), (2, "f.csv", 2, QUOTED), (3, "f.csv", 3, "  "), (4, "f.csv", 4, SHORT), (5, "f.csv", 5, GOOD + ",x")],

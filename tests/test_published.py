@@ -1,5 +1,6 @@
 """Repairs of the fact, lasting trip keys, code lists from files, and reports from a built warehouse."""
 
+import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
@@ -34,6 +35,12 @@ def test_trip_ids_are_unique_and_outlast_an_append(spark, built):
     assert Counter(before.collect()) == Counter(grown.where("pickup_date_id <= 20210320").collect())
 
 
+def test_trip_ids_reach_the_last_year(spark):
+    far = dict(tpep_pickup_datetime=dt.datetime(9999, 12, 31, 8), tpep_dropoff_datetime=dt.datetime(9999, 12, 31, 9))
+    rows = incremental.with_trip_ids(cleaning.fact_projection(frame(spark, [trip(**far), trip(**far), trip()]))).collect()
+    assert len({r.trip_id for r in rows}) == 3 and all(0 < r.trip_id for r in rows)
+
+
 def test_backfill_adds_what_the_mark_skipped_once(spark, built):
     w, layout = built
     want = Counter(w.prior_fact.collect()) | Counter(w.fact.collect())  # the larger count of each row
@@ -58,8 +65,6 @@ def test_reports_from_a_built_warehouse_equal_those_from_staging(spark, sf001):
 
 
 def test_weeks_add_up_their_days(spark, sf001):
-    import datetime as dt
-
     want = {}
     for r in jobs.revenue_by_day(spark, sf001).collect():
         day = dt.datetime.strptime(str(r.pickup_date_id), "%Y%m%d").date()

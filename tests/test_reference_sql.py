@@ -25,6 +25,25 @@ CASES = [
     (jobs.filter_chronology, ref.FILTER_CHRONOLOGY),
     (jobs.semi_known_codes, ref.SEMI_KNOWN_CODES),
     (jobs.table_row_counts, ref.TABLE_ROW_COUNTS),
+    (jobs.fact_trips, ref.FACT_TRIPS),
+    (jobs.warehouse_full_refresh, ref.FACT_TRIPS),
+    (jobs.dim_date, ref.DIM_DATE),
+    (jobs.dim_date_cover, ref.DIM_DATE_COVER),
+    (jobs.join_time, ref.JOIN_TIME),
+    (jobs.join_date, ref.JOIN_DATE),
+    (jobs.join_payment, ref.JOIN_PAYMENT),
+    (jobs.join_vendor, ref.JOIN_VENDOR),
+    (jobs.join_role_playing, ref.JOIN_ROLE_PLAYING),
+    (jobs.staging_rename, ref.STAGING_RENAME),
+    (jobs.report_order, ref.REPORT_ORDER),
+    (jobs.check_not_null, ref.CHECK_NOT_NULL),
+    (jobs.check_unique, ref.CHECK_UNIQUE),
+    (jobs.check_relationships, ref.CHECK_RELATIONSHIPS),
+    (jobs.csv_profile, ref.CSV_PROFILE),
+    (jobs.late_file_rows, ref.LATE_FILE_ROWS),
+    (jobs.load_reconcile, ref.LOAD_RECONCILE),
+    (jobs.staging_reload, ref.STAGED),
+    (jobs.parquet_overwrite, ref.STAGED),
 ]
 
 
