@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from tripyard.llm import byte_pairs, languages, licences, mixing, quality, secrets, toxicity
 from tripyard.llm.near_duplicates import near_duplicates
@@ -137,16 +138,47 @@ def test_mix_meets_targets_and_repeats(spark):
     assert sorted(map(str, mixed.collect())) == sorted(map(str, mixing.mix(docs).collect()))
 
 
-def test_targets_share_what_small_sources_cannot_take():
-    shares = {s.source: s.target for s in mixing.targets({"a": 100, "b": 100, "c": 1, None: 0})}
+def targets_of(spark, sizes):
+    rows = [(s, n) for s, n in sizes.items()]
+    return {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(rows, "source string, size long").repartition(3)).collect()}
+
+
+def test_targets_share_what_small_sources_cannot_take(spark):
+    shares = targets_of(spark, {"a": 100, "b": 100, "c": 1, None: 0})
     assert shares["c"] == 3 and shares[None] == 0
     assert sum(shares.values()) == pytest.approx(201) and shares["b"] == pytest.approx(2 * shares["a"])
 
 
+def test_targets_equal_sharing_source_by_source(spark):
+    rng = np.random.default_rng(9)
+    sizes = {f"{i}-é" if i % 3 else f"Z{i}": int(n) for i, n in enumerate(2 ** rng.uniform(0, 20, 300))} | {None: 50, "": 7}
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: i % 3 + 1 for i, s in enumerate(order)}
+    want, free, left = {}, set(order), sum(sizes.values())
+    while free:
+        each = left / sum(weight[s] for s in free)
+        full = {s for s in free if each * weight[s] > 3 * sizes[s]}
+        want |= {s: 3 * sizes[s] if s in full else each * weight[s] for s in (full or free)}
+        left -= sum(3 * sizes[s] for s in full)
+        free = free - full if full else set()
+    assert targets_of(spark, sizes) == pytest.approx(want)
+
+
+def test_many_sources_are_mixed(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "GROUP_SOURCES", 500)
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "repeat('w ', int(id % 5) + 1) AS text", "concat('s', id % 3000) AS source")
+    planned = mixing.plan_mix(docs).groupBy("source").agg(
+        F.sum(F.col("size") * F.size("shards")).alias("taken"), F.max("target").alias("target"), F.max(F.array_max("shards")).alias("last")
+    )
+    assert planned.where("abs(taken - target) > 3").count() == 0 and planned.agg(F.max("last")).first()[0] == 63
+
+
 def test_splitting_tree_gives_out_every_block_once():
-    ends = mixing.shard_ends([10, 0, 2050], 8, seed=1)
-    assert ends[:, -1].tolist() == [10, 0, 2050]
-    assert np.ptp(np.diff(ends.sum(0), prepend=0)) <= 1
+    quotas, shares = np.array([10, 0, 2050]), np.array([257, 258] * 4)
+    given = np.zeros((3, 8), int)
+    for at, blocks, shard in mixing.split_quotas(quotas, shares, np.random.default_rng(1)):
+        given[at, shard] = blocks
+    assert given.sum(1).tolist() == quotas.tolist() and given.sum(0).tolist() == shares.tolist()
 
 
 def test_toxic_passage_in_a_long_text_is_found():
