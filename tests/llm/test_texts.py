@@ -213,6 +213,34 @@ def test_licence_notices_by_family(spark):
     assert found == {(100, 1, "MIT"), (101, 0, "CC-BY-NC-4.0")}
 
 
+def test_weak_parts_are_linked_by_their_nearest_ends():
+    """Made-up credentials, some very long, against a comparison of every pair of parts."""
+    long_value = "token=" + "aB3" * 270
+    cases = [long_value + " user=somebody", "user=somebody " + long_value, long_value + " " * 401 + "user=somebody",
+             "user=somebody\n\n" + long_value]
+    rng = np.random.default_rng(3)
+    pieces = ["user=somebody", OPAQUE_KEY, ACCESS_KEY, HEX_KEY, "https://host.example/path", long_value, "word " * 30, "\n\n", " " * 150]
+    cases += [" ".join(rng.choice(pieces, 12)) for _ in range(300)]
+    for text in cases:
+        certain, linked = secrets.secret_spans(text)
+        weak = [(*m.span(), "login") for m in secrets.LOGIN.finditer(text)]
+        weak = [s for s in weak if not any(a < s[1] and s[0] < b for a, b, _ in certain)]
+        scope = lambda s: len(re.findall(r"\n[ \t\r]*\n", text[: s[0] + 1]))
+        opaque = [(*m.span(), "opaque") for m in secrets.OPAQUE.finditer(text)]
+        others = certain + [s for s in opaque if not any(a < s[1] and s[0] < b for a, b, _ in certain)]
+        near = lambda s, o: scope(s) == scope(o) and o[0] <= s[1] + secrets.REACH and o[1] >= s[0] - secrets.REACH
+        want = [s for s in weak if any(near(s, o) and o[2] in secrets.COMPLEMENTS["login"] for o in others)]
+        assert [s for s in linked if s[2] == "login"] == want
+    assert secrets.secret_spans(cases[0])[1] and not secrets.secret_spans(cases[2])[1]
+
+
+def test_everyday_sentences_are_no_licences(spark):
+    plain = ["All seats are reserved.", "The film was released under the title Home."]
+    other = ["Licensed under the EUPL.", "Distributed under the Boost Software License"]
+    found = licences.find_licences(documents(spark, [(i, t, "s") for i, t in enumerate(plain + other)])).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(2, "unknown"), (3, "unknown")]
+
+
 def test_wrapped_licence_headers_are_one_notice(spark):
     rows = [(i, " ".join(WORDS[i : i + 9]), "s") for i in range(60)]
     expected = set()

@@ -6,8 +6,9 @@ licence's wording.  Comment marks and blank lines between do not matter, and a
 notice of one line stays apart from the text around it.  A paragraph's single
 words and word pairs go to a logistic regression that tells licence families from
 each other and from ordinary text.  It is trained on the notices below, each with
-words left out in turn, on the longer texts that hold them, and on lines of the
-given documents.  A family is reported only when the paragraph also holds most of
+words left out in turn, on the longer texts that hold them, on lines of the given
+documents, and on everyday sentences that use the same words.  Sentences kept back
+from training set how much like a licence a paragraph must look.  A family is reported only when the paragraph also holds most of
 one of its notices; a paragraph that looks like a licence but matches no notice is
 reported as ``unknown``.
 
@@ -92,11 +93,105 @@ HEADERS = {
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
         distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
 }
+# Everyday sentences with words of licence notices.  Every other one is learned from, and the rest set the threshold.
+EVERYDAY = """
+All seats in the front row are reserved.
+All tables on the terrace were reserved.
+All the good rooms are reserved already.
+All places are reserved for members of the club.
+This table is reserved for a party of six.
+The last parking space was reserved for the doctor.
+Rooms must be reserved two weeks ahead.
+She was quiet and reserved at the dinner.
+The hotel had reserved a room with a view for us.
+The film was released under a different title in Japan.
+The book was released under a false name.
+The single was released under the name of her sister.
+The game was released under the old title in Europe.
+The band released a new album in spring.
+The prisoners were released after three days.
+The report was released in May and nobody read it.
+The museum released a statement about the missing painting.
+The hawk was released into the wild this morning.
+The cat sleeps under the kitchen table.
+Under these circumstances we stayed at home.
+The village lies under a thick layer of snow.
+The work was finished under difficult conditions.
+He was driving under the speed limit.
+The bridge is under construction until June.
+He has had a driving license since he was eighteen.
+The restaurant lost its license to sell wine.
+You need a fishing license for this lake.
+Her license was checked at the border.
+Only a licensed electrician may repair the wiring.
+The bar is licensed to serve drinks until midnight.
+A licensed guide will show you the old town.
+The clinic employs two licensed nurses.
+The trains are subject to delay because of the snow.
+History was her favourite subject at school.
+Prices are subject to change during the holidays.
+The subject of the lecture was the migration of birds.
+The leaflets were distributed to every house in the street.
+The teacher distributed the copies of the test.
+Food was distributed among the families.
+The seeds are distributed by the wind.
+The novel was published in three volumes.
+Her first poem was published in a local paper.
+The paper published a letter from an angry reader.
+The results will be published on Friday.
+The shop is open every day except Monday.
+Everyone laughed except the director.
+I liked everything about the house except the stairs.
+All the windows were closed except one.
+The following day we went to the beach.
+The dog kept following the children home.
+Please answer the following questions about the text.
+In the following week the weather was fine.
+The weather conditions were good for sailing.
+Working conditions in the mine were poor.
+The foundation of the house is made of stone.
+The foundation gave money to the hospital.
+He asked for permission to leave the room early.
+Permission for the new road was refused.
+Obtaining a visa took us four months.
+They had trouble obtaining fresh water.
+The engine needed a small modification.
+The doctor advised a modification of her diet.
+Smoking is associated with many diseases.
+The song is associated with the summer of that year.
+The documentation for the machine is missing a page.
+Bring all documentation about the accident.
+The discount is not applicable at weekends.
+The same rule is applicable to cyclists.
+The factory was inspected for compliance with safety rules.
+Compliance with the diet was easy for him.
+The mayor wants to redistribute the land among the farmers.
+The redistribution of wealth was discussed all evening.
+""".strip().splitlines()
+# Notices of licences without a family here, from which the classifier learns what licences have in common.
+OTHER_NOTICES = """
+Licensed under the Boost Software License, Version 1.0
+Distributed under the terms of the ISC License
+This package is licensed under the Artistic License 2.0
+Licensed under the European Union Public Licence
+This program is made available under the terms of the Eclipse Public License
+Released under the zlib license
+Licensed under the Open Font License
+This data is licensed under the Open Database License
+You may use this software under the terms of the license in the file COPYING
+See the LICENSE file for the terms of this software
+This software is distributed under a license of its own
+Released under the terms of the Unlicense
+This work is licensed under the Free Art License
+This file is subject to the terms and conditions of the license agreement
+""".strip().splitlines()
 UNKNOWN = "unknown"
 # Share of a notice's words and word pairs that a paragraph must hold to confirm the family.
 CONFIRMED = 0.75
-# Ordinary lines that the classifier learns from, at most, and the share of them that may look like a licence.
-ORDINARY, FALSE_ALARMS = 4000, 0.001
+# Ordinary lines of the documents that the classifier learns from, at most.
+ORDINARY = 4000
+# How much a written example counts against a line of the documents or a notice with a word left out.
+WRITTEN_WEIGHT = 10.0
 
 
 WORD = r"[a-z0-9]+(?:\.[0-9]+)*"
@@ -179,7 +274,7 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[CountVectorizerModel
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="grams", outputCol="features")
     vectorizer.setBinary(True)
     listed = anchors(known)
-    number = F.create_map(*[F.lit(x) for i, f in enumerate([UNKNOWN, *NOTICES]) for x in (f, float(i))])
+    number = F.create_map(*[F.lit(x) for i, f in enumerate([UNKNOWN, *NOTICES, "other"]) for x in (f, float(i))])
     left_out = F.explode(F.concat(F.array("words"), F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.concat(
         F.slice("words", F.lit(1), i - 1), F.slice("words", i + 1, F.size("words"))))))
     licence = notices.select("family", left_out.alias("words")).where(F.size("words") > 1)
@@ -188,16 +283,22 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[CountVectorizerModel
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDINARY // 4).distinct()
     ordinary = (
         docs.select("doc_id", F.col(text_col).alias("text")).join(F.broadcast(chosen), "doc_id")
-        .select(F.explode(F.split("text", r"[\r\n]+")).alias("line")).where(~_holds_any(F.col("line"), listed)).limit(ORDINARY)
+        .select(F.explode(F.split("text", r"[\r\n]+")).alias("line")).where(~_holds_any(F.col("line"), listed))
+        .orderBy(F.xxhash64("line"), "line").limit(ORDINARY)
         .select(F.lit(UNKNOWN).alias("family"), words(F.col("line")).alias("words"))
     )
+    everyday = docs.sparkSession.createDataFrame([(i % 2, UNKNOWN, text) for i, text in enumerate(EVERYDAY)], "held int, family string, text string")
+    everyday = everyday.select("held", "family", words(F.col("text")).alias("words"))
     nothing = notices.limit(1).select(F.lit(UNKNOWN).alias("family"), F.array().cast("array<string>").alias("words"))
-    rows = licence.unionByName(ordinary).unionByName(nothing).select(number[F.col("family")].alias("label"), grams(F.col("words")).alias("grams"))
-    rows = vectorizer.transform(rows).select("label", "features").coalesce(1).cache()
-    model = LogisticRegression(maxIter=20, regParam=0.001, family="multinomial").fit(rows)
+    other = docs.sparkSession.createDataFrame([("other", text) for text in OTHER_NOTICES], "family string, text string")
+    written = everyday.where("held = 0").drop("held").unionByName(other.select("family", words(F.col("text")).alias("words")))
+    rows = reduce(DataFrame.unionByName, [ordinary, nothing], licence).withColumn("weight", F.lit(1.0)).unionByName(written.withColumn("weight", F.lit(WRITTEN_WEIGHT)))
+    rows = rows.select(number[F.col("family")].alias("label"), "weight", grams(F.col("words")).alias("grams"))
+    rows = vectorizer.transform(rows).select("label", "weight", "features").coalesce(1).cache()
+    model = LogisticRegression(maxIter=40, regParam=0.001, family="multinomial", weightCol="weight").fit(rows)
     licence_like = 1 - vector_to_array("probability")[0]
-    background = model.transform(rows.where("label = 0")).select(licence_like.alias("p"))
-    least = background.approxQuantile("p", [1 - FALSE_ALARMS], 0.0)[0]
+    held_back = vectorizer.transform(everyday.where("held = 1").select(grams(F.col("words")).alias("grams")))
+    least = model.transform(held_back).agg(F.max(licence_like)).first()[0]
     rows.unpersist()
     return vectorizer, model, max(least, 0.5), listed
 

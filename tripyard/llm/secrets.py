@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -71,19 +72,23 @@ def linked_spans(text: str, certain: list[Span]) -> list[Span]:
     if weak or any(kind == "access" for _, _, kind in certain):
         places = [s for s in weak if s[2] == "endpoint"]
         weak += [(*m.span(), _opaque_kind(text, m.start(), places)) for m in OPAQUE.finditer(text)]
-    weak = [s for s in weak if not any(a < s[1] and s[0] < b for a, b, _ in _near(certain, s))]
+    weak = _apart(weak, certain)
     if not weak:
         return []
     breaks = [m.start() for m in BLANK_LINE.finditer(text)]
     scope = lambda s: bisect_right(breaks, s[0])
-    parts: dict[tuple[int, str], list[int]] = {}
+    parts: dict[tuple[int, str], list[Span]] = {}
     for s in sorted(certain + weak):
-        parts.setdefault((scope(s), s[2]), []).append(s[0])
+        parts.setdefault((scope(s), s[2]), []).append(s)
+    # For each part the furthest end so far, since a long part can outreach those that start after it.
+    ends = {key: list(accumulate((b for _, b, _ in spans), max)) for key, spans in parts.items()}
 
     def complemented(s: Span) -> bool:
+        """Whether a complement lies within reach, measured between the nearest ends."""
         for kind in COMPLEMENTS[s[2]]:
-            starts = parts.get((scope(s), kind), [])
-            if bisect_left(starts, s[0] - REACH) < bisect_right(starts, s[1] + REACH):
+            key = scope(s), kind
+            before = bisect_right(parts.get(key, []), (s[1] + REACH, len(text), ""))
+            if before and ends[key][before - 1] >= s[0] - REACH:
                 return True
         return False
 
@@ -96,10 +101,11 @@ def _opaque_kind(text: str, start: int, places: list[Span]) -> str:
     return "parameter" if at >= 0 and start < places[at][1] and text[start - 1] == "=" else "opaque"
 
 
-def _near(spans: list[Span], s: Span) -> list[Span]:
-    """The sorted spans that may overlap s: kinds overlap at most once each before it."""
-    at = bisect_left(spans, (s[0],))
-    return spans[max(0, at - 3) : bisect_left(spans, (s[1],))]
+def _apart(spans: list[Span], others: list[Span]) -> list[Span]:
+    """The spans that overlap none of the others, which are sorted."""
+    ends = list(accumulate((b for _, b, _ in others), max))
+    before = lambda s: bisect_left(others, (s[1],))  # those that start before the span ends
+    return [s for s in spans if not (n := before(s)) or ends[n - 1] <= s[0]]
 
 
 def secret_spans(text: str) -> tuple[list[Span], list[Span]]:

@@ -10,23 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.session import work_dir
+from tripyard.session import stored
 
+__all__ = ["add_columns", "labelled_sample", "possibly_in", "stored"]
 PART_BYTES = 4 << 20
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a frame to the shared work folder and read it back.
-
-    Later steps then start from files that every executor can reach, so a lost
-    executor costs no more than the tasks it was running.
-    """
-    spark = df.sparkSession
-    path = work_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The rows of a batch in parts of about ``PART_BYTES``, so that results never pile up for a whole batch."""
     rows = max(1, batch.num_rows * PART_BYTES // max(1, batch.nbytes))

@@ -12,6 +12,8 @@ a text with one number per run of letters.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,6 +62,46 @@ def _halves(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(starts[:-1], n) + HALF * (np.arange(first[-1]) - np.repeat(first[:-1], n)), first
 
 
+class _Passages(NamedTuple):
+    """The chosen subwords of some texts, by half passage in order."""
+
+    half: np.ndarray
+    subword: np.ndarray
+    begin: np.ndarray  # where the subwords of each half start
+    first: np.ndarray  # the first half of each text, and the end
+    last: np.ndarray  # whether a half is its text's last one
+    size: np.ndarray  # all runs of letters in a half and the next one
+
+    @classmethod
+    def of(cls, number: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> _Passages:
+        starts, runs = letter_ngrams(data, offsets, SIZES, BITS)
+        halves, first = _halves(starts)
+        half_of, subword, count = [], [], np.zeros(len(halves), np.int64)
+        for at, gram in runs:
+            half = (np.searchsorted(halves, at, "right") - 1).astype(np.int32)
+            count += np.bincount(half, minlength=len(halves))
+            kept = number[gram] >= 0
+            half_of.append(half[kept])
+            subword.append(number[gram[kept]].astype(np.int16))
+        half_of, subword = np.concatenate(half_of), np.concatenate(subword)
+        order = np.argsort(half_of, kind="stable")
+        half_of, subword = half_of[order], subword[order]
+        last = np.zeros(len(halves), bool)
+        last[first[1:] - 1] = True
+        size = count + np.where(last, 0, np.append(count[1:], 0))
+        return cls(half_of, subword, np.searchsorted(half_of, np.arange(len(halves) + 1)), first, last, size)
+
+    def fill_worst(self, lead: np.ndarray, bags: np.ndarray) -> int:
+        """Write the average subwords of each text's worst passage to its row; returns the number of texts."""
+        single = np.bincount(self.half, lead[self.subword], minlength=len(self.last))
+        both = (single + np.where(self.last, 0, np.append(single[1:], 0))) / np.maximum(self.size, LEAST)
+        for row, (a, b) in enumerate(zip(self.first[:-1], self.first[1:])):
+            top = a + np.argmax(both[a:b])
+            words = self.subword[self.begin[top] : self.begin[top + 1 if self.last[top] else top + 2]]
+            bags[row] = np.bincount(words, minlength=bags.shape[1]) * (SCALE / max(self.size[top], LEAST))
+        return len(self.first) - 1
+
+
 def fit(texts: pa.Array, labels: np.ndarray, steps: int = 60, rounds: int = 3) -> ToxicityModel:
     """Learn from whole texts with 0/1 labels; without both labels, every text scores below one half.
 
@@ -87,27 +129,7 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 60, rounds: int = 3) -
     number = np.full(1 << BITS, -1, np.int32)
     number[chosen] = np.arange(len(chosen))
 
-    half_of, subword, first_half, count, total_halves = [], [], [], [], 0
-    for _, _, data, offsets in slices(texts):
-        starts, runs = letter_ngrams(data, offsets, SIZES, BITS)
-        halves, first = _halves(starts)
-        count.append(np.zeros(len(halves), np.int64))
-        for at, gram in runs:
-            half = np.searchsorted(halves, at, "right") - 1
-            count[-1] += np.bincount(half, minlength=len(halves))
-            kept = number[gram] >= 0
-            half_of.append((total_halves + half[kept]).astype(np.int32))
-            subword.append(number[gram[kept]])
-        first_half.append(first[:-1] + total_halves)
-        total_halves += len(halves)
-    half_of, subword, count = np.concatenate(half_of), np.concatenate(subword), np.concatenate(count)
-    order = np.argsort(half_of, kind="stable")
-    half_of, subword = half_of[order], subword[order]
-    begin = np.searchsorted(half_of, np.arange(total_halves + 1))
-    first_half = np.concatenate([*first_half, [total_halves]])
-    last = np.zeros(total_halves, bool)
-    last[first_half[1:] - 1] = True
-    size = count + np.where(last, 0, np.append(count[1:], 0))
+    parts = [_Passages.of(number, data, offsets) for _, _, data, offsets in slices(texts)]
 
     rng = np.random.default_rng(7)
     vectors = rng.normal(0, 0.01, (len(chosen), DIMENSIONS))
@@ -118,17 +140,10 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 60, rounds: int = 3) -
     weight = np.where(toxic, 0.5 / toxic.mean(), 0.5 / (~toxic).mean())[:, None] / len(toxic)
     time = 0
     for _ in range(rounds):
-        single = np.bincount(half_of, (vectors @ (softmax[:, 1] - softmax[:, 0]))[subword], minlength=total_halves)
-        both = (single + np.where(last, 0, np.append(single[1:], 0))) / np.maximum(size, LEAST)
-        top = np.array([a + np.argmax(both[a:b]) for a, b in zip(first_half[:-1], first_half[1:])])
-        stop = begin[np.where(last[top], top + 1, np.minimum(top + 2, total_halves))]
-        n = stop - begin[top]
-        owner = np.repeat(np.arange(len(top)), n)
-        words = subword[np.repeat(begin[top] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())]
-        cell, times = np.unique(owner.astype(np.int64) * len(chosen) + words, return_counts=True)
-        bags = np.zeros((len(top), len(chosen)), np.float32)
-        bags.ravel()[cell] = times
-        bags *= (SCALE / np.maximum(size[top], LEAST))[:, None]
+        lead = vectors @ (softmax[:, 1] - softmax[:, 0])
+        bags, row = np.zeros((len(toxic), len(chosen)), np.float32), 0
+        for part in parts:
+            row += part.fill_worst(lead, bags[row:])
         for _ in range(steps):
             time += 1
             hidden = bags @ vectors.astype(np.float32)
