@@ -10,7 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tripyard.llm import byte_pairs, languages, licences, mixing, quality, secrets, toxicity
-from tripyard.llm.near_duplicates import near_duplicates
+from tripyard.llm.near_duplicates import band_plan, likely_links, near_duplicates, parity_sketches
 
 WORDS = [f"w{i}" for i in range(400)]
 # Made-up credentials for the tests.
@@ -30,7 +30,8 @@ def shingles(text, width):
     return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("percent", [50, 85])
+def test_near_duplicates_equal_brute_force(spark, percent):
     rng = np.random.default_rng(5)
     texts = [None, "", " \n", "one", "one", "two words", "two words"]
     for _ in range(6):
@@ -41,19 +42,56 @@ def test_near_duplicates_equal_brute_force(spark):
                 copy[at] = "edit"
             texts.append(" ".join(copy))
     rows = [(i, t, "s") for i, t in enumerate(texts)]
-    found = {r.doc_id: r for r in near_duplicates(documents(spark, rows), width=3, percent=85).collect()}
+    found = {r.doc_id: r for r in near_duplicates(documents(spark, rows), width=3, percent=percent).collect()}
     sets = [shingles(t, 3) for t in texts]
     group = list(range(len(texts)))
     for _ in texts:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
-                if a and 100 * len(a & b) >= 85 * len(a | b):
+                if a and 100 * len(a & b) >= percent * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
     assert [found[i].component_id for i in range(len(texts))] == group
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def sketched(sets):
+    hashes = np.concatenate([np.sort(s) for s in sets])
+    sizes = np.array([len(s) for s in sets])
+    return sizes, parity_sketches(hashes, np.concatenate([[0], np.cumsum(sizes)]))
+
+
+@pytest.mark.parametrize("size", [12, 300, 6000])
+def test_chain_of_half_alike_texts_is_ruled_out_by_sketches(size):
+    pool = np.random.default_rng(3).integers(0, 1 << 63, size * 12, dtype=np.uint64) * np.uint64(2)
+    chain = [pool[at : at + size] for at in range(0, size * 10, size // 3)]
+    assert likely_links(*sketched(chain), 80) == []
+
+
+@pytest.mark.parametrize("size", [20, 300, 6000])
+def test_sketches_keep_every_similar_pair_connected(size):
+    rng, sets = np.random.default_rng(4), []
+    for _ in range(5):
+        common = rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+        for _ in range(30):  # any two of a family share at least 80 % of their union
+            changed = common.copy()
+            at = rng.integers(0, size, size // 20)
+            changed[at] = rng.integers(0, 1 << 63, len(at), dtype=np.uint64) * np.uint64(2)
+            sets.append(changed)
+    order = rng.permutation(len(sets))
+    group = np.arange(len(sets))
+    for a, b in likely_links(*sketched([sets[i] for i in order]), 80):
+        group[group == group[a]] = group[b]
+    families = {frozenset(order[group == g] // 30) for g in group}
+    assert families == {frozenset([f]) for f in range(5)} and len(set(group)) == 5
+
+
+@pytest.mark.parametrize("percent", [20, 50, 80, 85, 95])
+def test_bands_find_pairs_at_the_threshold(percent):
+    bands, values = band_plan(percent)
+    assert (1 - (percent / 100) ** values) ** bands <= 1e-4
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return byte_pairs.Vocabulary.read(byte_pairs.vocabulary_path())
