@@ -219,10 +219,11 @@ def _with_blocks(members: DataFrame, most: int) -> DataFrame:
 
 
 def _block_pairs(members: DataFrame) -> GroupedData:
-    """Bring every two blocks of a group together, and each block with itself."""
+    """Bring every two blocks of a group together, and each block with itself, so that a large group has many tasks."""
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     paired = members.withColumn("other", other).withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
-    return paired.drop("blocks", "other").groupBy("group", "low", "high")
+    key = ["group", "low", "high"]
+    return paired.drop("blocks", "other").repartition(*key).groupBy(*key)
 
 
 def near_duplicates(
