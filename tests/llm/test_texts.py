@@ -236,6 +236,29 @@ def test_quality_prefers_prose_to_debris():
     assert scores[0] >= 0.3 > scores[1] and ((scores >= 0) & (scores <= 1)).all()
 
 
+def test_quality_learns_from_every_labelled_text(spark, monkeypatch):
+    monkeypatch.setattr(quality, "GROUP", 1000)  # several groups, and a rare label
+    monkeypatch.setattr(quality, "PAIRS", 2000)
+    seen = spark.sparkContext.accumulator(0)
+    of_texts = quality.features
+
+    def counted(texts):
+        seen.add(len(texts))
+        return of_texts(texts)
+
+    monkeypatch.setattr(quality, "features", counted)
+    good = [f"This is sentence {i}. It reads well, and it ends." for i in range(7000)]
+    poor = [f"w{i}$$$ %%{i}%% |||| {i}!!" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(good + poor + ["unlabelled", None])), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 7000)) for i in range(7040)] + [(7040, None)], "doc_id long, label int")
+    model = quality.learn(docs, labels)
+    assert seen.value == 7042
+    scores = model.scores(pa.array(good + poor))
+    assert (scores[:7000] >= 0.3).all() and (scores[7000:] < 0.3).all()
+    one_label = quality.learn(docs, labels.where("label = 1"))
+    assert (one_label.scores(pa.array(["a text", None])) >= 0.3).all()
+
+
 def test_language_of_each_text(spark):
     english, german = "the house and the garden with a tree", "das Haus und der Garten mit einem Baum"
     model = languages.fit(pa.array([english, german] * 5), ["en", "de"] * 5)

@@ -58,12 +58,10 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality of every document, learned from the labelled ones that are not held out."""
+    """Quality of every document, learned from all labelled ones that are not held out."""
     docs, labels = documents(spark, folder), read_table(spark, folder, "labels")
     held_out = _held_out(5, 0)
-    sample = labelled_sample(docs, labels, "quality", held_out, LEARNED_PER_VALUE)
-    poor = labels.where(~held_out).agg(F.avg(1 - F.col("quality"))).first()[0]
-    model = quality.fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), poor or 0.0)
+    model = quality.learn(docs.where(~held_out), labels.select("doc_id", F.col("quality").alias("label")))
     scored = quality.score_quality(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
