@@ -1,11 +1,13 @@
 """Cleaning rules on boundary rows; fact plus rejected rows equal the input."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 
 from tests.rows import codes, frame, trip
+from tripyard import jobs
 from tripyard.operators import cleaning, dimensions
 
 D = Decimal
@@ -40,6 +42,23 @@ def test_rule(spark, name, change, kept):
     assert fact.count() == (1 if kept else 0)
 
 
+EDGES = [(name, bound, step) for name, low, high in cleaning.COORDINATES for bound, step in ((low, -1), (high, 1))]
+
+
+def test_service_area_is_exact_at_every_edge(spark):
+    rows = [trip(**{name: bound + step * off}) for name, bound, step in EDGES for off in (D("-0.0000001"), D(0), D("0.0000001"))]
+    rows += [trip(**{name: None}) for name, _, _ in cleaning.COORDINATES]
+    found = [r[0] for r in frame(spark, rows).coalesce(1).select(cleaning.bbox_ok()).collect()]
+    assert found == [True, True, False] * len(EDGES) + [None] * len(cleaning.COORDINATES)
+
+
+def test_scan_is_not_asked_to_search_coordinates(spark, sf001):
+    w = jobs.Warehouse(spark, sf001)
+    pushed = w.fact._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    pushed = next(line for line in pushed.splitlines() if line.startswith("PushedFilters") and "trip_distance" in line)
+    assert "GreaterThan(trip_distance" in pushed and not re.search(r"Than\w*\((pickup|dropoff)_l", pushed)
+
+
 def test_keys_and_duration(spark):
     rates, pays, _ = codes(spark)
     row = cleaning.fact_trips(frame(spark, [trip()]), rates, pays).first()
