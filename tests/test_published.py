@@ -109,3 +109,16 @@ def test_missing_trips_count_repeats(spark):
     rates, pays, _ = codes(spark)
     one, two = (cleaning.fact_trips(frame(spark, [trip(vendor_id=None)] * n), rates, pays) for n in (1, 2))
     assert incremental.missing_trips(one, two).count() == 1 and incremental.missing_trips(two, one).count() == 0
+
+
+def test_days_to_repair_are_found_by_pickup_time_alone(spark, tmp_path):
+    rates, pays, _ = codes(spark)
+    other = dict(tpep_pickup_datetime=dt.datetime(2016, 1, 17, 8), tpep_dropoff_datetime=dt.datetime(2016, 1, 17, 9))
+    rows = [trip(), trip(), trip(**other, fare_amount=None), trip(tpep_pickup_datetime=None)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/staged")
+    staged = spark.read.parquet(f"{tmp_path}/staged")
+    days = incremental.pickup_days(staged)
+    assert {r.pickup_date_id for r in days.collect()} == {20160115, 20160117}
+    assert "ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz>" in days._jdf.queryExecution().executedPlan().toString()
+    valid, fact = (cleaning.fact_trips(rows, rates, pays) for rows in (staged, frame(spark, [trip(), trip(**other)])))
+    assert incremental.missing_trips(fact, valid, days).collect() == incremental.missing_trips(fact, valid).collect() == valid.limit(1).collect()

fact_backfill: find the days to repair from the pickup time alone

Symptom: fact_backfill works out all valid staged trips twice, first only to learn which days of the fact it has to read.
Evidence: With 1.6 million staged trips on 6 local cores, Spark's event log shows 8.6 CPU seconds for the job that looks for the days. It reads eleven columns, applies every cleaning rule and joins the code lists.
Fix: The days now come from the pickup times of all staged trips. They include each day that has valid trips, so the repaired fact is the same; a day with only invalid trips may be read as well.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 889 -> 635 s, shuffle 3.64 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 4.04 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4083 -> 2539 s, shuffle 21.60 -> 21.60 GB, spill 2.14 -> 2.14 GB, read 32.36 -> 24.00 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 973 -> 638 s, shuffle 3.64 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 4.04 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -43,15 +43,22 @@ def skipped_by_day(staged: DataFrame, rate_codes: DataFrame, payment_types: Data
     )
 
 
-def missing_trips(fact: DataFrame, valid: DataFrame) -> DataFrame:
+def pickup_days(staged: DataFrame) -> DataFrame:
+    """The pickup days of staged trips, valid or not; only the pickup time is read."""
+    return staged.where(F.col(PICKUP).isNotNull()).select(date_id(PICKUP).alias("pickup_date_id")).distinct()
+
+
+def missing_trips(fact: DataFrame, valid: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Valid trips that the fact holds fewer times than they occur, as often as they are missing.
 
     Trips are the same when all 21 columns are equal, NULL matching NULL.  Only
     the fact's partitions of days with valid trips are read; their number is
-    bounded by the calendar.
+    bounded by the calendar.  ``days``, which must hold each of these days and may
+    hold more, saves working out the valid trips once more to find them.
     """
-    days = [r[0] for r in valid.select("pickup_date_id").distinct().collect()]
-    return valid.select(*FACT_COLUMNS).exceptAll(fact.where(F.col("pickup_date_id").isin(days)).select(*FACT_COLUMNS))
+    days = valid.select("pickup_date_id").distinct() if days is None else days
+    seen = F.col("pickup_date_id").isin([r["pickup_date_id"] for r in days.collect()])
+    return valid.select(*FACT_COLUMNS).exceptAll(fact.where(seen).select(*FACT_COLUMNS))
 
 
 # A trip id holds the day, one of these parts of the day's trips, and a number within the part.

@@ -123,7 +123,8 @@ def backfill_fact(spark: SparkSession, staged: DataFrame, rate_codes: DataFrame,
     """
     fact = layout.trip_fact(spark)
     valid = cleaning.fact_trips(staged, rate_codes, payment_types)
-    fact.add(incremental.missing_trips(fact.rows(), valid), f"backfill-{uuid.uuid4().hex[:12]}")
+    missing = incremental.missing_trips(fact.rows(), valid, incremental.pickup_days(staged))
+    fact.add(missing, f"backfill-{uuid.uuid4().hex[:12]}")
 
 
 def reissue_days(spark: SparkSession, staged: DataFrame, rate_codes: DataFrame, payment_types: DataFrame,
