report_totals: count pickup and dropoff minutes of a load in one pass

Symptom: report_totals reads the trips of each load four times after writing them, once for the totals and three times for the check counts.
Evidence: Pickup minutes and dropoff minutes were counted by separate scans and shuffles. For 1.5 million trips on 6 local cores, the two took 3.4 to 3.9 CPU seconds together.
Fix: Both are now counted in one scan and one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 784 -> 600 s, shuffle 3.65 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.48 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3591 -> 2474 s, shuffle 21.61 -> 21.61 GB, spill 2.14 -> 1.93 GB, read 29.03 -> 20.66 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 812 -> 554 s, shuffle 3.64 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.48 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -156,11 +156,10 @@ def key_counts(fact: DataFrame) -> DataFrame:
     keys = [F.struct(F.lit(c).alias("name"), F.col(c).alias("key")) for c in of_day]
     rules = [F.when(F.col(f"_{name}"), F.struct(F.lit(name).alias("name"), F.lit(None).cast("int").alias("key"))) for name in broken]
     facts = alike.select("pickup_date_id", F.explode(F.array_compact(F.array(*keys, *rules))).alias("fact"), "trips")
-    parts = [facts.groupBy("pickup_date_id", "fact.name", "fact.key").agg(F.sum("trips").alias("trips"))]
-    for c in TIME_KEYS:
-        times = fact.groupBy("pickup_date_id", F.col(c).alias("key")).agg(count)
-        parts.append(times.select("pickup_date_id", F.lit(c).alias("name"), "key", "trips"))
-    return reduce(DataFrame.unionByName, parts)
+    by_day = facts.groupBy("pickup_date_id", "fact.name", "fact.key").agg(F.sum("trips").alias("trips"))
+    # Minutes differ in almost every trip, so both are counted in one pass of their own.
+    times = fact.unpivot("pickup_date_id", TIME_KEYS, "name", "key").groupBy("pickup_date_id", "name", "key").agg(count)
+    return by_day.unionByName(times)
 
 
 def report_from_counts(counts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
